@@ -58,76 +58,112 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def parse_activity(records: DataFrame, geo: bool = False, dedupe: bool = True) -> Parsed:
+def _rows_where(df: DataFrame, ok: Column, cols: list[Column]) -> DataFrame:
+    """Rows of ``cols`` where ``ok`` holds, as a zero-or-one generator.
+
+    A plain filter on parsed columns would be pushed below the projection
+    that parses them and repeat the split and casts once per reference; a
+    generator emits each record at most once from values computed once.
+    """
+    return df.select(F.inline(F.when(ok, F.array(F.struct(*cols)))))
+
+
+def parse_activity(records: DataFrame, geo: bool = False, dedupe: bool = False) -> Parsed:
     """Parse ``uid,aid,time,eventType,province`` (or ``...,lng,lat`` when ``geo``).
 
     Output rows follow the enriched activity record: ``activity_name`` is
     ``''`` and ``count`` is 1; plain lines carry ``lng = lat = 0.0`` and their
     province text, geo lines carry their coordinates and a NULL province.
     ``kafka_ts`` rides along for ordering.  With ``dedupe`` each
-    ``(partition, offset)`` appears once.
+    ``(partition, offset)`` appears once; jobs that need fewer columns project
+    first and call ``distinct_records`` themselves, so the exchange is narrow.
     """
-    fields = split_fields(trim_control("value"))
-    staged = records.where(F.col("value").isNotNull()).select(
-        "partition", "offset", "kafka_ts", "value", fields.alias("_f")
+    split = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", "kafka_ts", "value", split_fields(trim_control("value")).alias("_f")
     )
     f = F.col("_f")
-    event_type = int32_field(_field(f, 3))
     if geo:
-        lng, lat = decimal_field(_field(f, 4)), decimal_field(_field(f, 5))
-        ok = (F.size(f) >= 6) & event_type.isNotNull() & lng.isNotNull() & lat.isNotNull()
+        coords = [decimal_field(_field(f, 4)).alias("lng"), decimal_field(_field(f, 5)).alias("lat")]
         province = F.lit(None).cast("string")
+        need = 6
     else:
-        lng = lat = F.lit(0.0)
-        ok = (F.size(f) >= 5) & event_type.isNotNull()
+        coords = [F.lit(0.0).alias("lng"), F.lit(0.0).alias("lat")]
         province = _field(f, 4)
-    staged = staged.withColumn("_ok", ok)
-    valid = staged.where("_ok").select(
+        need = 5
+    typed = split.select(
         "partition",
         "offset",
         "kafka_ts",
+        "value",
         _field(f, 0).alias("uid"),
         _field(f, 1).alias("aid"),
-        F.lit("").alias("activity_name"),
         _field(f, 2).alias("time"),
-        event_type.alias("event_type"),
+        int32_field(_field(f, 3)).alias("event_type"),
         province.alias("province"),
-        lng.cast("double").alias("lng"),
-        lat.cast("double").alias("lat"),
-        F.lit(1).alias("count"),
+        *coords,
+        F.size(f).alias("_n"),
+    )
+    ok = (F.col("_n") >= need) & F.col("event_type").isNotNull() & F.col("lng").isNotNull() & F.col("lat").isNotNull()
+    valid = _rows_where(
+        typed,
+        ok,
+        [
+            F.col("partition"),
+            F.col("offset"),
+            F.col("kafka_ts"),
+            F.col("uid"),
+            F.col("aid"),
+            F.lit("").alias("activity_name"),
+            F.col("time"),
+            F.col("event_type"),
+            F.col("province"),
+            F.col("lng").cast("double").alias("lng"),
+            F.col("lat").cast("double").alias("lat"),
+            F.lit(1).alias("count"),
+        ],
     )
-    rejected = staged.where(~F.col("_ok")).select("partition", "offset", "kafka_ts", "value")
+    rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "kafka_ts", "value")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)
     return Parsed(valid, rejected)
 
 
-def parse_timed_values(records: DataFrame, dedupe: bool = True) -> Parsed:
+def parse_timed_values(records: DataFrame, dedupe: bool = False) -> Parsed:
     """Parse ``epoch_ms,key,value`` topic lines into event-time records.
 
     ``ts`` is the instant ``ts_ms`` as a timestamp; times written in seconds
     are kept as they are.  ``key`` is the second field unchanged.
     """
-    fields = split_fields(trim_control("line"))
-    staged = records.where(F.col("line").isNotNull()).select(
-        "partition", "offset", "arrival_ts", "line", fields.alias("_f")
+    split = records.where(F.col("line").isNotNull()).select(
+        "partition", "offset", "arrival_ts", "line", split_fields(trim_control("line")).alias("_f")
     )
     f = F.col("_f")
-    ts_ms = int64_field(_field(f, 0))
-    value = int32_field(_field(f, 2))
-    staged = staged.withColumn(
-        "_ok", (F.size(f) >= 3) & ts_ms.isNotNull() & value.isNotNull()
-    )
-    valid = staged.where("_ok").select(
+    typed = split.select(
         "partition",
         "offset",
         "arrival_ts",
-        ts_ms.alias("ts_ms"),
-        F.when(F.abs(ts_ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ts_ms)).alias("ts"),
+        "line",
+        int64_field(_field(f, 0)).alias("ts_ms"),
         _field(f, 1).alias("key"),
-        value.alias("value"),
+        int32_field(_field(f, 2)).alias("value"),
+        F.size(f).alias("_n"),
+    )
+    ok = (F.col("_n") >= 3) & F.col("ts_ms").isNotNull() & F.col("value").isNotNull()
+    ts_ms = F.col("ts_ms")
+    valid = _rows_where(
+        typed,
+        ok,
+        [
+            F.col("partition"),
+            F.col("offset"),
+            F.col("arrival_ts"),
+            ts_ms,
+            F.when(F.abs(ts_ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ts_ms)).alias("ts"),
+            F.col("key"),
+            F.col("value"),
+        ],
     )
-    rejected = staged.where(~F.col("_ok")).select("partition", "offset", "arrival_ts", "line")
+    rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "arrival_ts", "line")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)
     return Parsed(valid, rejected)
@@ -135,23 +171,28 @@ def parse_timed_values(records: DataFrame, dedupe: bool = True) -> Parsed:
 
 def parse_key_values(lines: DataFrame) -> Parsed:
     """Parse ``key,value`` feed lines without trimming (``'k, 3'`` is ``(k, 3)``)."""
-    f = split_fields("line")
-    staged = lines.select("seq", "arrival_ts", "line", f.alias("_f"))
-    value = int32_field(_field(F.col("_f"), 1))
-    staged = staged.withColumn("_ok", (F.size("_f") >= 2) & value.isNotNull())
-    valid = staged.where("_ok").select(
-        "seq", "arrival_ts", _field(F.col("_f"), 0).alias("key"), value.alias("value")
+    split = lines.select("seq", "arrival_ts", "line", split_fields("line").alias("_f"))
+    f = F.col("_f")
+    typed = split.select(
+        "seq",
+        "arrival_ts",
+        "line",
+        _field(f, 0).alias("key"),
+        int32_field(_field(f, 1)).alias("value"),
+        F.size(f).alias("_n"),
     )
-    rejected = staged.where(~F.col("_ok")).select("seq", "arrival_ts", "line")
+    ok = (F.col("_n") >= 2) & F.col("value").isNotNull()
+    valid = _rows_where(typed, ok, [F.col(c) for c in ("seq", "arrival_ts", "key", "value")])
+    rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("seq", "arrival_ts", "line")])
     return Parsed(valid, rejected)
 
 
 def parse_numbers(lines: DataFrame) -> Parsed:
     """Parse one padded 32-bit integer per line."""
-    value = int32_field("line")
-    staged = lines.select("seq", "arrival_ts", "line", value.alias("value"))
-    valid = staged.where(F.col("value").isNotNull()).select("seq", "arrival_ts", "value")
-    rejected = staged.where(F.col("value").isNull()).select("seq", "arrival_ts", "line")
+    typed = lines.select("seq", "arrival_ts", "line", int32_field("line").alias("value"))
+    ok = F.col("value").isNotNull()
+    valid = _rows_where(typed, ok, [F.col(c) for c in ("seq", "arrival_ts", "value")])
+    rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("seq", "arrival_ts", "line")])
     return Parsed(valid, rejected)
 
 

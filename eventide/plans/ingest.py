@@ -19,17 +19,17 @@ def landed_topic(spark: SparkSession, tables: str) -> DataFrame:
 
 def activity_records(spark: SparkSession, tables: str) -> DataFrame:
     """Activity lines as typed activity records (province text, no coordinates)."""
-    return inputs.activity(spark, tables).valid.select(*ACTIVITY_COLUMNS)
+    return inputs.activity(spark, tables, *ACTIVITY_COLUMNS).select(*ACTIVITY_COLUMNS)
 
 
 def geo_activity_records(spark: SparkSession, tables: str) -> DataFrame:
     """Geo activity lines as typed activity records with coordinates."""
-    return inputs.geo_activity(spark, tables).valid.select(*ACTIVITY_COLUMNS)
+    return inputs.geo_activity(spark, tables, *ACTIVITY_COLUMNS).select(*ACTIVITY_COLUMNS)
 
 
 def timed_records(spark: SparkSession, tables: str) -> DataFrame:
     """``epoch_ms,key,value`` lines as event-time records."""
-    return inputs.timed_values(spark, tables).valid.select(
+    return inputs.timed_values(spark, tables).select(
         "partition", "offset", "arrival_ts", "ts_ms", "ts", "key", "value"
     )
 

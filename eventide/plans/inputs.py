@@ -1,4 +1,8 @@
-"""Typed records from the landed tables, shared by the jobs."""
+"""Typed records from the landed tables, shared by the jobs.
+
+Topic records are projected to the columns a job needs, plus the record key,
+before copies are dropped, so the dedupe exchange carries only those columns.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +16,35 @@ from eventide.operators.ingest import (
     parse_timed_values,
 )
 from eventide.session import read_table
+from eventide.sources.topic import RECORD_KEY, distinct_records
+
+
+def _once(valid: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    keep = [c for c in valid.columns if c in RECORD_KEY or c in cols] if cols else valid.columns
+    return distinct_records(valid.select(*keep))
+
+
+def geo_activity(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
+    """Geo activity topic records, parsed; each (partition, offset) once.
+
+    With ``cols`` only those columns (and the record key) are kept.
+    """
+    return _once(geo_activity_parsed(spark, tables).valid, cols)
 
 
-def geo_activity(spark: SparkSession, tables: str) -> Parsed:
-    """Geo activity topic records, parsed; each (partition, offset) once."""
+def geo_activity_parsed(spark: SparkSession, tables: str) -> Parsed:
+    """Geo activity lines parsed, copies not yet dropped."""
     return parse_activity(read_table(spark, tables, "geo_activity_lines"), geo=True)
 
 
-def activity(spark: SparkSession, tables: str) -> Parsed:
+def activity(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """Activity topic records with province text, parsed; each record once."""
-    return parse_activity(read_table(spark, tables, "activity_lines"), geo=False)
+    return _once(parse_activity(read_table(spark, tables, "activity_lines")).valid, cols)
 
 
-def timed_values(spark: SparkSession, tables: str) -> Parsed:
+def timed_values(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """``epoch_ms,key,value`` topic records, parsed; each record once."""
-    return parse_timed_values(read_table(spark, tables, "timed_lines"))
+    return _once(parse_timed_values(read_table(spark, tables, "timed_lines")).valid, cols)
 
 
 def key_values(spark: SparkSession, tables: str) -> Parsed:

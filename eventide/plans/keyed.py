@@ -52,7 +52,7 @@ def running_reduced(spark: SparkSession, tables: str, width: int = keyed.DEFAULT
 
 def running_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running count per (aid, event_type) in arrival order, carrying the key's first record."""
-    geo = inputs.geo_activity(spark, tables).valid
+    geo = inputs.geo_activity(spark, tables, "kafka_ts", "aid", "event_type", "uid", "time", "lng", "lat")
     out = keyed.running_count_with_first(
         geo.select("partition", "offset", "kafka_ts", "aid", "event_type", "uid", "time", "lng", "lat"),
         ["aid", "event_type"],

@@ -55,7 +55,7 @@ def key_arrival_sessions(spark: SparkSession, tables: str, gap_us: int = FIVE_SE
 
 def event_time_windows(spark: SparkSession, tables: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
     """Per key, sums in event-time windows over every valid record."""
-    t = inputs.timed_values(spark, tables).valid
+    t = inputs.timed_values(spark, tables, "key", "ts", "value")
     return windows.time_windows(t, ["key"], "ts", size, slide, "value")
 
 
@@ -66,19 +66,19 @@ def event_time_sliding(spark: SparkSession, tables: str) -> DataFrame:
 
 def event_time_sessions(spark: SparkSession, tables: str, gap_us: int = FIVE_SECONDS_US) -> DataFrame:
     """Per key, event-time sessions merging records up to ``gap_us`` apart."""
-    t = inputs.timed_values(spark, tables).valid
+    t = inputs.timed_values(spark, tables, "key", "ts", "value")
     return windows.sessions(t, ["key"], "ts", gap_us, "value")
 
 
 def closed_windows(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
     """Per key, 5-second window totals marked closed by the final watermark."""
-    t = inputs.timed_values(spark, tables).valid
+    t = inputs.timed_values(spark, tables, "key", "ts_ms", "value")
     return lateness.mark_closed(t, ["key"], 5000, delay_ms)
 
 
 def late_records(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
     """Every record in arrival order, flagged late when its window had fired."""
-    t = inputs.timed_values(spark, tables).valid
+    t = inputs.timed_values(spark, tables, "arrival_ts", "ts_ms", "ts")
     flagged = lateness.flag_late(t, ("arrival_ts", "partition", "offset"), 5000, delay_ms)
     return flagged.select(
         "partition", "offset", "ts", lateness.ms_timestamp(F.col("_ws")).alias("window_start"), "late"
@@ -87,5 +87,5 @@ def late_records(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFra
 
 def complete_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Per key, 5-second window totals marked complete across source partitions."""
-    t = inputs.timed_values(spark, tables).valid
+    t = inputs.timed_values(spark, tables, "key", "ts_ms", "value")
     return lateness.window_completeness(t, ["key"], 5000, "partition")

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 RECORD_KEY = ["partition", "offset"]
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per record key.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Each landed record once.
 
-    An at-least-once consumer lands some blocks twice; copies agree on every
-    column, so any one of them stands for the record.  The shuffle is on the
-    (near-unique) record key, so no key is hot.  Call this after projecting
-    to the needed columns so the exchange carries only those.
+    An at-least-once consumer lands some blocks twice, and the copies agree
+    on every column, so a whole-row ``distinct`` keeps exactly one; the
+    projection must keep the record key (``partition, offset``) so that two
+    different records never merge.  ``distinct`` is a hash aggregate combined
+    map-side, and the record key is near-unique, so no key is hot.  Project to
+    the needed columns first so the exchange carries only those.
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    missing = [k for k in RECORD_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"the record key {missing} must be kept to drop copies")
+    return df.distinct()
 
 
 def topic_records(landed: DataFrame, value_col: str = "value") -> DataFrame:
