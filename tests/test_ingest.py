@@ -66,11 +66,6 @@ def test_number_lines(spark):
     assert parsed.rejected.count() == 5
 
 
-def topic(spark, values, time_col="kafka_ts", value_col="value"):
-    rows = [(i // 2 if dup else i, 0, T0, v) for i, (v, dup) in enumerate(values)]
-    return spark.createDataFrame(rows, f"offset bigint, partition int, {time_col} timestamp, {value_col} string")
-
-
 def test_geo_activity_lines_with_copies_and_dirt(spark):
     # made-up landed records; the first two rows are one record landed twice
     records = spark.createDataFrame(
@@ -87,7 +82,7 @@ def test_geo_activity_lines_with_copies_and_dirt(spark):
         ],
         "offset bigint, partition int, kafka_ts timestamp, value string",
     )
-    parsed = parse_activity(records, geo=True)
+    parsed = parse_activity(records, geo=True, dedupe=True)
     got = sorted((r["offset"], r["uid"], r["aid"], r["event_type"], r["lng"], r["lat"], r["province"], r["count"]) for r in parsed.valid.collect())
     assert got == [
         (0, "u1", "A1", 2, 113.264, 31.05, None, 1),
