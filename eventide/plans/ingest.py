@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.json import province_from_response
 from eventide.operators.ingest import ACTIVITY_COLUMNS
 from eventide.plans import inputs
-from eventide.sources.topic import topic_records
+from eventide.sources.topic import distinct_records, topic_records
 
 
 def landed_topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,6 +27,13 @@ def geo_activity_records(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.geo_activity(spark, tables, *ACTIVITY_COLUMNS).select(*ACTIVITY_COLUMNS)
 
 
+def rejected_geo_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarantine of the geo activity topic: each malformed record once,
+    with its coordinates in the topic and its text unchanged."""
+    rejected = inputs.geo_activity_parsed(spark, tables).rejected
+    return distinct_records(rejected).select("partition", "offset", "kafka_ts", "value")
+
+
 def timed_records(spark: SparkSession, tables: str) -> DataFrame:
     """``epoch_ms,key,value`` lines as event-time records."""
     return inputs.timed_values(spark, tables).select(

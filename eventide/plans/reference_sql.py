@@ -115,6 +115,13 @@ SELECT partition, "offset", uid, aid, '' AS activity_name, time, event_type, NUL
 FROM geo
 """
 
+REJECTED_GEO_LINES_SQL = f"""
+WITH {GEO_RECORDS}
+SELECT DISTINCT l.partition, l."offset", l.kafka_ts, l.value
+FROM geo_activity_lines l ANTI JOIN geo g ON l.partition = g.partition AND l."offset" = g."offset"
+WHERE l.value IS NOT NULL
+"""
+
 TIMED_RECORDS_SQL = f"""
 WITH {TIMED_RECORDS}
 SELECT partition, "offset", arrival_ts, ts_ms, epoch_ms(ts_ms) AS ts, key, value FROM timed

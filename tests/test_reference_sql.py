@@ -16,6 +16,7 @@ CASES = {
     "key_value_records": (ingest.key_value_records, sql.KEY_VALUE_RECORDS_SQL),
     "number_records": (ingest.number_records, sql.NUMBER_RECORDS_SQL),
     "response_provinces": (ingest.response_provinces, sql.RESPONSE_PROVINCES_SQL),
+    "rejected_geo_lines": (ingest.rejected_geo_lines, sql.REJECTED_GEO_LINES_SQL),
     "doubled_numbers": (ingest.doubled_numbers, sql.DOUBLED_NUMBERS_SQL),
     "even_numbers": (ingest.even_numbers, sql.EVEN_NUMBERS_SQL),
     "delimiter_tokens": (text.delimiter_tokens, sql.COMMA_TOKENS_SQL),
