@@ -68,7 +68,17 @@ def _rows_where(df: DataFrame, ok: Column, cols: list[Column]) -> DataFrame:
     return df.select(F.inline(F.when(ok, F.array(F.struct(*cols)))))
 
 
-def parse_activity(records: DataFrame, geo: bool = False, dedupe: bool = False) -> Parsed:
+def _emit(cols: list[Column], names: list[str], keep: list[str] | None) -> list[Column]:
+    """The output columns, restricted to ``keep`` (the record key always stays)."""
+    if keep is None:
+        return cols
+    wanted = set(keep) | set(RECORD_KEY)
+    return [c for c, n in zip(cols, names) if n in wanted]
+
+
+def parse_activity(
+    records: DataFrame, geo: bool = False, dedupe: bool = False, columns: list[str] | None = None
+) -> Parsed:
     """Parse ``uid,aid,time,eventType,province`` (or ``...,lng,lat`` when ``geo``).
 
     Output rows follow the enriched activity record: ``activity_name`` is
@@ -77,6 +87,8 @@ def parse_activity(records: DataFrame, geo: bool = False, dedupe: bool = False)
     ``kafka_ts`` rides along for ordering.  With ``dedupe`` each
     ``(partition, offset)`` appears once; jobs that need fewer columns project
     first and call ``distinct_records`` themselves, so the exchange is narrow.
+    ``columns`` limits the valid output (and so what the scan reads) to the
+    named columns plus the record key.
     """
     split = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", "kafka_ts", "value", split_fields(trim_control("value")).alias("_f")
@@ -104,35 +116,34 @@ def parse_activity(records: DataFrame, geo: bool = False, dedupe: bool = False)
         F.size(f).alias("_n"),
     )
     ok = (F.col("_n") >= need) & F.col("event_type").isNotNull() & F.col("lng").isNotNull() & F.col("lat").isNotNull()
-    valid = _rows_where(
-        typed,
-        ok,
-        [
-            F.col("partition"),
-            F.col("offset"),
-            F.col("kafka_ts"),
-            F.col("uid"),
-            F.col("aid"),
-            F.lit("").alias("activity_name"),
-            F.col("time"),
-            F.col("event_type"),
-            F.col("province"),
-            F.col("lng").cast("double").alias("lng"),
-            F.col("lat").cast("double").alias("lat"),
-            F.lit(1).alias("count"),
-        ],
-    )
+    out = [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("kafka_ts"),
+        F.col("uid"),
+        F.col("aid"),
+        F.lit("").alias("activity_name"),
+        F.col("time"),
+        F.col("event_type"),
+        F.col("province"),
+        F.col("lng").cast("double").alias("lng"),
+        F.col("lat").cast("double").alias("lat"),
+        F.lit(1).alias("count"),
+    ]
+    names = ["partition", "offset", "kafka_ts", "uid", "aid", "activity_name", "time", "event_type", "province", "lng", "lat", "count"]
+    valid = _rows_where(typed, ok, _emit(out, names, columns))
     rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "kafka_ts", "value")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)
     return Parsed(valid, rejected)
 
 
-def parse_timed_values(records: DataFrame, dedupe: bool = False) -> Parsed:
+def parse_timed_values(records: DataFrame, dedupe: bool = False, columns: list[str] | None = None) -> Parsed:
     """Parse ``epoch_ms,key,value`` topic lines into event-time records.
 
     ``ts`` is the instant ``ts_ms`` as a timestamp; times written in seconds
-    are kept as they are.  ``key`` is the second field unchanged.
+    are kept as they are.  ``key`` is the second field unchanged.  ``columns``
+    limits the valid output as in ``parse_activity``.
     """
     split = records.where(F.col("line").isNotNull()).select(
         "partition", "offset", "arrival_ts", "line", split_fields(trim_control("line")).alias("_f")
@@ -150,19 +161,17 @@ def parse_timed_values(records: DataFrame, dedupe: bool = False) -> Parsed:
     )
     ok = (F.col("_n") >= 3) & F.col("ts_ms").isNotNull() & F.col("value").isNotNull()
     ts_ms = F.col("ts_ms")
-    valid = _rows_where(
-        typed,
-        ok,
-        [
-            F.col("partition"),
-            F.col("offset"),
-            F.col("arrival_ts"),
-            ts_ms,
-            F.when(F.abs(ts_ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ts_ms)).alias("ts"),
-            F.col("key"),
-            F.col("value"),
-        ],
-    )
+    out = [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("arrival_ts"),
+        ts_ms,
+        F.when(F.abs(ts_ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ts_ms)).alias("ts"),
+        F.col("key"),
+        F.col("value"),
+    ]
+    names = ["partition", "offset", "arrival_ts", "ts_ms", "ts", "key", "value"]
+    valid = _rows_where(typed, ok, _emit(out, names, columns))
     rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "arrival_ts", "line")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)

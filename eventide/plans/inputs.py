@@ -16,35 +16,37 @@ from eventide.operators.ingest import (
     parse_timed_values,
 )
 from eventide.session import read_table
-from eventide.sources.topic import RECORD_KEY, distinct_records
+from eventide.sources.topic import distinct_records
 
 
-def _once(valid: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    keep = [c for c in valid.columns if c in RECORD_KEY or c in cols] if cols else valid.columns
-    return distinct_records(valid.select(*keep))
+def _keep(cols: tuple[str, ...]) -> list[str] | None:
+    return list(cols) if cols else None
 
 
 def geo_activity(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """Geo activity topic records, parsed; each (partition, offset) once.
 
-    With ``cols`` only those columns (and the record key) are kept.
+    With ``cols`` only those columns (and the record key) are parsed, kept
+    and shuffled.
     """
-    return _once(geo_activity_parsed(spark, tables).valid, cols)
+    return distinct_records(geo_activity_parsed(spark, tables, _keep(cols)).valid)
 
 
-def geo_activity_parsed(spark: SparkSession, tables: str) -> Parsed:
+def geo_activity_parsed(spark: SparkSession, tables: str, columns: list[str] | None = None) -> Parsed:
     """Geo activity lines parsed, copies not yet dropped."""
-    return parse_activity(read_table(spark, tables, "geo_activity_lines"), geo=True)
+    return parse_activity(read_table(spark, tables, "geo_activity_lines"), geo=True, columns=columns)
 
 
 def activity(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """Activity topic records with province text, parsed; each record once."""
-    return _once(parse_activity(read_table(spark, tables, "activity_lines")).valid, cols)
+    raw = read_table(spark, tables, "activity_lines")
+    return distinct_records(parse_activity(raw, columns=_keep(cols)).valid)
 
 
 def timed_values(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """``epoch_ms,key,value`` topic records, parsed; each record once."""
-    return _once(parse_timed_values(read_table(spark, tables, "timed_lines")).valid, cols)
+    raw = read_table(spark, tables, "timed_lines")
+    return distinct_records(parse_timed_values(raw, columns=_keep(cols)).valid)
 
 
 def key_values(spark: SparkSession, tables: str) -> Parsed:
