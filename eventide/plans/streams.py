@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import enrich
-from eventide.operators.ingest import parse_activity, parse_key_values, parse_timed_values
+from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_key_values, parse_timed_values
 from eventide.sinks.tables import ParquetTable
 from eventide.sources.files import stream_lines
 from eventide.streaming import stateful
@@ -45,10 +45,6 @@ def _finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise exc
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
-
-
 def copy_text_stream(spark: SparkSession, src: str, out: str, checkpoint: str, max_files: int | None = 1) -> None:
     """Copy a folder of ``source=<name>`` text files, line by line, into Parquet rows ``source, line``."""
     lines = stream_lines(spark, src, {"source": "string"}, max_files)
@@ -201,6 +197,44 @@ def live_counts_two_stores(
     _finish(q)
 
 
+def enriched_activity(
+    spark: SparkSession,
+    src: str,
+    out: str,
+    quarantine: str,
+    checkpoint: str,
+    dim: DataFrame | None = None,
+    boxes: DataFrame | None = None,
+    max_files: int | None = None,
+) -> None:
+    """Landed activity lines to enriched records, with rejected lines quarantined.
+
+    With ``dim`` the lines are ``uid,aid,time,eventType,province`` records named
+    by the newest dimension row of their aid; with ``boxes`` they are geo lines
+    given the province of their point ('' on a miss).  Copies of a record are
+    dropped within the copy delay.  Each micro-batch is written once to
+    ``out/batch=<id>`` and ``quarantine/batch=<id>`` (rewritten on replay), and
+    the dimension is read again for every batch, so renamed activities show up
+    without a restart.
+    """
+    geo = boxes is not None
+    raw = _landed(spark, src, TOPIC_SCHEMA, max_files)
+    raw = raw.withWatermark("kafka_ts", COPY_DELAY).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_activity(batch, geo=geo)
+        recs = parsed.valid.select(*ACTIVITY_COLUMNS)
+        if geo:
+            recs = enrich.locate(recs, boxes, default="")
+        elif dim is not None:
+            recs = enrich.lookup(recs, dim, "aid", "aid", "name", "activity_name", order="id", default="")
+        recs.select(*ACTIVITY_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        parsed.rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+
+    q = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _finish(q)
+
+
 def processing_sessions(
     spark: SparkSession, src: str, out: str, checkpoint: str, gap_ms: int = 5000, trigger: str = "1 second"
 ) -> StreamingQuery:

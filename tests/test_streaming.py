@@ -86,3 +86,22 @@ def test_late_drop_windows_match_batch_and_replays(spark):
         flagged.where(~F.col("late")).groupBy("key", "_ws").agg(F.sum(F.col("value").cast("bigint")))
     )
     assert got == expected
+
+
+def test_enriched_activity_stream_equals_batch(spark, sf001):
+    from eventide.plans import activity
+    from eventide.session import read_table
+
+    base = scratch_path(spark, "enrich-test")
+    raw = read_table(spark, sf001, "activity_lines")
+    ts = F.unix_micros("kafka_ts")
+    lo, hi = raw.select(F.min(ts), F.max(ts)).first()
+    mid = (lo + hi) // 2
+    dim = read_table(spark, sf001, "activity_dim")
+    for i, cond in enumerate([ts <= mid, ts > mid]):
+        raw.where(cond).write.parquet(f"{base}/src/c{i:04d}")
+        streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/ck", dim=dim)
+    got = spark.read.parquet(f"{base}/out").drop("batch")
+    assert collect_set(got) == collect_set(activity.named_activity(spark, sf001))
+    bad = spark.read.parquet(f"{base}/bad").select("partition", "offset").distinct().count()
+    assert bad > 0
