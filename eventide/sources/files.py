@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of UTF-8 text files as ``line`` rows plus any partition columns."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, partition_columns: dict[str, str] | None = None) -> DataFrame:
+    """A folder of UTF-8 text files as ``line`` rows.
+
+    ``partition_columns`` (name -> SQL type) declares ``name=value`` folders
+    with their types, so a source name that looks like a date or a number
+    stays text instead of being inferred.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if partition_columns:
+        schema = "value string" + "".join(f", {n} {t}" for n, t in partition_columns.items())
+        reader = reader.schema(schema)
+    return reader.text(path).withColumnRenamed("value", "line")
 
 
 def stream_lines(
