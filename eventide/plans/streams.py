@@ -25,7 +25,10 @@ TIMED_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, line string"
 FEED_SCHEMA = "seq bigint, arrival_ts timestamp, line string"
 
 # Copies of a landed record share its timestamp; they are dropped while they
-# arrive within this delay of the newest timestamp seen.
+# arrive within this delay of the newest timestamp seen.  Spark's watermarked
+# dedupe also drops rows older than the watermark, so the delay must exceed
+# how far one topic partition's landing can lag behind another's.  A live
+# Kafka source reads each offset once and needs no dedupe (copy_delay=None).
 COPY_DELAY = "1 hour"
 
 
@@ -127,10 +130,19 @@ def count_window_lines(spark: SparkSession, src: str, out: str, checkpoint: str,
     _finish(q)
 
 
-def geo_records_stream(spark: SparkSession, src: str, max_files: int | None = None) -> DataFrame:
+def drop_copies(records: DataFrame, time_col: str, copy_delay: str | None = COPY_DELAY) -> DataFrame:
+    """Drop landed copies of a record within ``copy_delay`` of the newest time seen."""
+    if copy_delay is None:
+        return records
+    return records.withWatermark(time_col, copy_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
+def geo_records_stream(
+    spark: SparkSession, src: str, max_files: int | None = None, copy_delay: str | None = COPY_DELAY
+) -> DataFrame:
     """Landed geo activity files as parsed records, each (partition, offset) once."""
     recs = parse_activity(_landed(spark, src, TOPIC_SCHEMA, max_files), geo=True, dedupe=False).valid
-    return recs.withWatermark("kafka_ts", COPY_DELAY).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return drop_copies(recs, "kafka_ts", copy_delay)
 
 
 def live_totals(spark: SparkSession, src: str, table: ParquetTable, checkpoint: str, max_files: int | None = 1) -> None:
@@ -168,7 +180,7 @@ def event_windows_dropping_late(
     when the input has ended.
     """
     recs = parse_timed_values(_landed(spark, src, TIMED_SCHEMA, max_files), dedupe=False).valid
-    recs = recs.withWatermark("arrival_ts", COPY_DELAY).dropDuplicatesWithinWatermark(["partition", "offset"])
+    recs = drop_copies(recs, "arrival_ts")
     fn = LateDropWindows(spark, state, out, 5000, delay_ms)
     q = recs.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _finish(q)
@@ -218,8 +230,7 @@ def enriched_activity(
     without a restart.
     """
     geo = boxes is not None
-    raw = _landed(spark, src, TOPIC_SCHEMA, max_files)
-    raw = raw.withWatermark("kafka_ts", COPY_DELAY).dropDuplicatesWithinWatermark(["partition", "offset"])
+    raw = drop_copies(_landed(spark, src, TOPIC_SCHEMA, max_files), "kafka_ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_activity(batch, geo=geo)
