@@ -93,11 +93,10 @@ def main(argv: list[str] | None = None) -> int:
     builder = apply_recommended(SparkSession.builder.appName(f"eventide-{args.job}"), args.shuffle_partitions)
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = JOBS[args.job](spark, args.tables)
-    writer = result.write.mode(args.mode).format(args.format)
     if args.format == "noop":
-        writer.save()
+        result.write.mode("overwrite").format("noop").save()
     else:
-        writer.save(args.out)
+        result.write.mode(args.mode).format(args.format).save(args.out)
     if args.quarantine and args.job in QUARANTINE:
         QUARANTINE[args.job](spark, args.tables).write.mode(args.mode).parquet(args.quarantine)
     return 0
