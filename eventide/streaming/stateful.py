@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -23,38 +24,65 @@ def _rows(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def running_max_stream(df: DataFrame, key: str = "key", order: str = "seq", value: str = "value") -> DataFrame:
-    """One row per input line: ``order, key, running_max`` over all batches so far."""
+_ACCUMULATE = {"sum": np.add, "max": np.maximum, "min": np.minimum}
+
+
+def running_stream(
+    df: DataFrame,
+    key: str = "key",
+    order: str = "seq",
+    value: str = "value",
+    kind: str | np.ufunc = "max",
+    out: str = "running_max",
+    out_type: str = "int",
+) -> DataFrame:
+    """One row per input line: ``order, key, out``, the key's running value
+    across all batches so far.
+
+    ``kind`` is ``sum``, ``max``, ``min`` or an associative NumPy ufunc (a
+    user reduce); the key's state is its value after the last line seen.
+    """
+    fn = _ACCUMULATE[kind] if isinstance(kind, str) else kind
+    cast = "int32" if out_type == "int" else "int64"
 
     def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _rows(chunks)
         if pdf.empty:
             return
         pdf = pdf.sort_values(order, kind="stable")
-        run = pdf[value].astype("int64").cummax().to_numpy()
+        run = fn.accumulate(pdf[value].astype("int64").to_numpy())
         if state.exists:
-            run = np.maximum(run, state.get[0])
+            run = fn(run, state.get[0])
         state.update((int(run[-1]),))
-        yield pd.DataFrame({order: pdf[order].to_numpy(), key: k[0], "running_max": run.astype("int32")})
+        yield pd.DataFrame({order: pdf[order].to_numpy(), key: k[0], out: run.astype(cast)})
 
     return df.select(key, order, value).groupBy(key).applyInPandasWithState(
         step,
-        f"{order} bigint, {key} string, running_max int",
-        "best bigint",
+        f"{order} bigint, {key} string, {out} {out_type}",
+        "last bigint",
         "append",
         GroupStateTimeout.NoTimeout,
     )
 
 
+def running_max_stream(df: DataFrame, key: str = "key", order: str = "seq", value: str = "value") -> DataFrame:
+    """One row per input line: ``order, key, running_max`` over all batches so far."""
+    return running_stream(df, key, order, value, "max", "running_max", "int")
+
+
 def count_windows_stream(
-    df: DataFrame, size: int = 5, key: str = "key", order: str = "seq", value: str = "value"
+    df: DataFrame, size: int = 5, key: str | None = "key", order: str = "seq", value: str = "value"
 ) -> DataFrame:
     """Per key, one row per complete group of ``size`` lines: ``key, window_index, total``.
 
     The state keeps the key's line count and the sum of its open group, so a
     group cut across batches is emitted once, when its last line arrives;
-    an incomplete tail is never emitted.
+    an incomplete tail is never emitted.  Without a key column (``key=None``)
+    the whole stream is one sequence, which is serial by definition.
     """
+    if key is None:
+        keyed = df.withColumn("_all", F.lit(""))
+        return count_windows_stream(keyed, size, "_all", order, value).drop("_all")
 
     def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _rows(chunks)

@@ -105,3 +105,43 @@ def test_enriched_activity_stream_equals_batch(spark, sf001):
     assert collect_set(got) == collect_set(activity.named_activity(spark, sf001))
     bad = spark.read.parquet(f"{base}/bad").select("partition", "offset").distinct().count()
     assert bad > 0
+
+
+def test_native_windowed_totals_emit_closed_windows_once(spark):
+    from eventide.streaming.windows import windowed_totals_stream
+
+    lines = pair_lines(spark, 90)
+    base = scratch_path(spark, "native-windows")
+    for i, (lo, hi) in enumerate([(0, 30), (30, 60), (60, 90)]):
+        lines.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(f"{base}/src/c{i:04d}")
+    raw = spark.readStream.schema("seq bigint, arrival_ts timestamp, line string").option("maxFilesPerTrigger", "1").parquet(f"{base}/src/c*/part-*")
+    totals = windowed_totals_stream(parse_key_values(raw).valid, ["key"], "arrival_ts", "10 seconds")
+    q = totals.writeStream.format("parquet").option("checkpointLocation", f"{base}/ck").outputMode("append").trigger(availableNow=True).start(f"{base}/out")
+    q.awaitTermination()
+    got = collect_set(spark.read.parquet(f"{base}/out"))
+    batch = collect_set(windows.time_windows(parse_key_values(lines).valid, ["key"], "arrival_ts", "10 seconds", None, "value"))
+    # rows arrive in time order, so nothing is late: every emitted window is final
+    assert got and all(got[row] == batch[row] for row in got)
+
+
+def test_running_sum_stream_and_unkeyed_count_windows(spark):
+    from eventide.streaming import stateful
+
+    lines = pair_lines(spark)
+    base = scratch_path(spark, "running-stream")
+    # one file per chunk, landed in seq order: the stream's input arrives in order
+    for i, (lo, hi) in enumerate([(0, 40), (40, 120)]):
+        lines.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(f"{base}/src/c{i:04d}")
+    raw = spark.readStream.schema("seq bigint, arrival_ts timestamp, line string").option("maxFilesPerTrigger", "1").parquet(f"{base}/src/c*/part-*")
+    kv = parse_key_values(raw).valid
+    q1 = stateful.running_stream(kv, kind="sum", out="running_total", out_type="bigint").writeStream.format("parquet").option("checkpointLocation", f"{base}/ck1").trigger(availableNow=True).start(f"{base}/sum")
+    q2 = stateful.count_windows_stream(kv, 5, None).writeStream.format("parquet").option("checkpointLocation", f"{base}/ck2").trigger(availableNow=True).start(f"{base}/cw")
+    q1.awaitTermination()
+    q2.awaitTermination()
+    batch_kv = parse_key_values(lines).valid
+    from eventide.operators.keyed import running_sum
+
+    expected = running_sum(batch_kv, ["key"], ["seq"], "value", seq_bucket("seq", 8)).select("seq", "key", "running_total")
+    assert collect_set(spark.read.parquet(f"{base}/sum").select("seq", "key", "running_total")) == collect_set(expected)
+    expected_cw = windows.count_windows(batch_kv, [], ["seq"], "value", 5, seq_bucket("seq", 8))
+    assert collect_set(spark.read.parquet(f"{base}/cw")) == collect_set(expected_cw)
