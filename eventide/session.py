@@ -42,8 +42,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 # Settings these jobs are planned for on a cluster: adaptive execution with
-# skew-join splitting and partition coalescing, UTC times, and RocksDB for
-# the per-key state of streams (rolling counts keep one entry per key forever).
+# skew-join splitting and partition coalescing, UTC times, RocksDB for the
+# per-key state of streams (rolling counts keep one entry per key forever),
+# and removal of checkpoint files once their DataFrames are gone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -53,6 +54,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
