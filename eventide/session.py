@@ -22,7 +22,15 @@ def shared_root(spark: SparkSession) -> str:
     folder of its own; a cluster session without it is an error, because a
     machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     root = sc.getCheckpointDir()
     if root:
         return root

@@ -13,7 +13,7 @@ from eventide.functions.render import tuple_line
 from eventide.session import scratch_path
 from eventide.sinks.files import read_csv, write_csv, write_text
 from eventide.sinks.kv import hash_entries, write_hash
-from eventide.sinks.tables import ParquetTable, merge_rows
+from eventide.sinks.tables import ParquetTable, merge_rows, merge_statement
 from eventide.sources.files import read_lines
 from tests.support import collect_set
 
@@ -102,3 +102,29 @@ def test_write_hash_replay_leaves_store_unchanged(spark, tmp_path):
                 h, k, v = json.loads(line)
                 store[(h, k)] = v
     assert store == {("ACT_COUNT", f"A{i}_{i % 5}_"): str(i) for i in range(1200)}
+
+
+def test_merge_statement_upserts_on_the_key():
+    sql = merge_statement("count_table", "count_stage", ["aid", "event_type", "count"], ["aid", "event_type"])
+    assert sql == (
+        "MERGE INTO count_table t USING count_stage s ON t.aid = s.aid AND t.event_type = s.event_type "
+        "WHEN MATCHED THEN UPDATE SET count = s.count, updated_at = CURRENT_TIMESTAMP "
+        "WHEN NOT MATCHED THEN INSERT (aid, event_type, count, updated_at) "
+        "VALUES (s.aid, s.event_type, s.count, CURRENT_TIMESTAMP)"
+    )
+
+
+def test_kafka_rows_decode_to_landed_columns(spark):
+    from datetime import datetime, timezone
+
+    from eventide.sources.topic import decode_kafka
+
+    # made-up broker rows in the Kafka source's schema
+    rows = [(b"k", "u1,A1,t,1,2,3".encode(), "acts", 2, 41, datetime(2026, 3, 2, tzinfo=timezone.utc), 0),
+            (None, None, "acts", 0, 7, datetime(2026, 3, 2, tzinfo=timezone.utc), 0)]
+    raw = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
+    got = [tuple(r) for r in decode_kafka(raw).orderBy("partition").collect()]
+    assert [g[:2] + (g[3],) for g in got] == [(0, 7, None), (2, 41, "u1,A1,t,1,2,3")]
+    assert decode_kafka(raw).columns == ["partition", "offset", "kafka_ts", "value"]
