@@ -84,7 +84,7 @@ def running_reduce(
     """
     keys, order = list(keys), list(order)
     d = df.select(*keys, *order, value, bucket.alias(BUCKET))
-    arrow_type = T._parse_datatype_string(out_type)
+    arrow_type = T.DataType.fromDDL(out_type)
     in_fields = [f for f in d.schema.fields]
     local_schema = T.StructType(in_fields + [T.StructField("_local", arrow_type)])
 
