@@ -13,8 +13,10 @@ from eventide.operators import keyed
 from eventide.operators.prefix import seq_bucket, time_bucket
 from eventide.plans import inputs
 
-# Activity records per bucket of arrival time for the running count: one minute.
-ARRIVAL_BUCKET_US = 60 * 1_000_000
+# Bucket of arrival time for the running activity count: ten seconds keeps
+# the hottest (aid, event_type) to about a million rows per bucket at 10^12
+# records over five days, while the carry table stays far smaller than the facts.
+ARRIVAL_BUCKET_US = 10 * 1_000_000
 
 
 def key_totals(spark: SparkSession, tables: str) -> DataFrame:
