@@ -19,12 +19,6 @@ from pyspark.sql import types as T
 
 from eventide.operators.prefix import BUCKET, running
 
-# Width (in ``seq`` values) of a bucket of a running aggregate ordered by a
-# dense sequence.  A bucket bounds one sort (a key's rows in 2^20 sequence
-# numbers); the carry table has one row per key and non-empty bucket, about
-# keys x rows / 2^20, so wider buckets keep it small at 10^12 rows.
-DEFAULT_SEQ_WIDTH = 1 << 20
-
 
 def totals(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
     """Final aggregate per key, e.g. ``{"total": F.sum("value")}``."""

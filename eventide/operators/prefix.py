@@ -29,6 +29,29 @@ BUCKET = "_bucket"
 _KINDS = {"sum", "count", "max", "min", "first"}
 
 
+# Rows per bucket (over all keys) that an adaptive width aims at: one bucket is
+# one sort in one task, and the carry table has about rows / TARGET_ROWS rows
+# per key.
+TARGET_ROWS = 1 << 20
+
+
+def width_for(raw: DataFrame, order_value: Column, target_rows: int = TARGET_ROWS, minimum: int = 1) -> int:
+    """A bucket width for ``order_value`` (an integer) giving about
+    ``target_rows`` rows per bucket across all keys.
+
+    One aggregate (min, max and count of a single column) over the raw table
+    measures the density; copies and invalid lines only make it slightly
+    pessimistic.  Small inputs get one bucket; at 10^12 rows the buckets stay
+    near a million rows.
+    """
+    row = raw.select(F.min(order_value), F.max(order_value), F.count(order_value)).first()
+    lo, hi, n = row[0], row[1], row[2]
+    if lo is None or not n:
+        return minimum
+    span = int(hi) - int(lo) + 1
+    return max(minimum, -(-span * target_rows // n))
+
+
 def seq_bucket(col: str, width: int) -> Column:
     """Bucket of an integer order column: ``floor(col / width)``."""
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import keyed
-from eventide.operators.prefix import seq_bucket, time_bucket
+from eventide.operators.prefix import seq_bucket, time_bucket, width_for
 from eventide.plans import inputs
 
-# Bucket of arrival time for the running activity count: ten seconds keeps
-# the hottest (aid, event_type) to about a million rows per bucket at 10^12
-# records over five days, while the carry table stays far smaller than the facts.
-ARRIVAL_BUCKET_US = 10 * 1_000_000
+
+def seq_width(spark: SparkSession, tables: str, table: str = "pair_lines") -> int:
+    """Bucket width of ``seq`` sized to the table (about 2^20 rows per bucket)."""
+    return width_for(inputs.table(spark, tables, table), F.col("seq"))
 
 
 def key_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,22 +31,25 @@ def keyed_records(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.key_by(kv, ["key"])
 
 
-def running_totals(spark: SparkSession, tables: str, width: int = keyed.DEFAULT_SEQ_WIDTH) -> DataFrame:
+def running_totals(spark: SparkSession, tables: str, width: int | None = None) -> DataFrame:
     """Each line's key total so far, in ``seq`` order."""
+    width = width or seq_width(spark, tables)
     kv = inputs.key_values(spark, tables).valid
     out = keyed.running_sum(kv, ["key"], ["seq"], "value", seq_bucket("seq", width))
     return out.select("seq", "key", "running_total")
 
 
-def running_maxima(spark: SparkSession, tables: str, width: int = keyed.DEFAULT_SEQ_WIDTH) -> DataFrame:
+def running_maxima(spark: SparkSession, tables: str, width: int | None = None) -> DataFrame:
     """Each line's key maximum so far, in ``seq`` order."""
+    width = width or seq_width(spark, tables)
     kv = inputs.key_values(spark, tables).valid
     out = keyed.running_max(kv, ["key"], ["seq"], "value", seq_bucket("seq", width))
     return out.select("seq", "key", "running_max")
 
 
-def running_reduced(spark: SparkSession, tables: str, width: int = keyed.DEFAULT_SEQ_WIDTH) -> DataFrame:
+def running_reduced(spark: SparkSession, tables: str, width: int | None = None) -> DataFrame:
     """Each line's running fold of its key's values with a user function (addition)."""
+    width = width or seq_width(spark, tables)
     kv = inputs.key_values(spark, tables).valid
     out = keyed.running_reduce(kv, ["key"], ["seq"], "value", np.add, seq_bucket("seq", width))
     return out.select("seq", "key", "reduced")
@@ -55,12 +58,13 @@ def running_reduced(spark: SparkSession, tables: str, width: int = keyed.DEFAULT
 def running_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running count per (aid, event_type) in arrival order, carrying the key's first record."""
     geo = inputs.geo_activity(spark, tables, "kafka_ts", "aid", "event_type", "uid", "time", "lng", "lat")
+    width_us = width_for(inputs.table(spark, tables, "geo_activity_lines"), F.unix_micros("kafka_ts"))
     out = keyed.running_count_with_first(
         geo.select("partition", "offset", "kafka_ts", "aid", "event_type", "uid", "time", "lng", "lat"),
         ["aid", "event_type"],
         ["kafka_ts", "partition", "offset"],
         ["uid", "time", "lng", "lat"],
-        time_bucket("kafka_ts", ARRIVAL_BUCKET_US),
+        time_bucket("kafka_ts", width_us),
     )
     return out.select("partition", "offset", "aid", "event_type", "count", "uid", "time", "lng", "lat")
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness, windows
-from eventide.operators.keyed import DEFAULT_SEQ_WIDTH
-from eventide.operators.prefix import seq_bucket
+from eventide.operators.prefix import seq_bucket, width_for
 from eventide.plans import inputs
 
 FIVE_SECONDS_US = 5 * windows.US_PER_SECOND
@@ -16,13 +15,15 @@ FIVE_SECONDS_US = 5 * windows.US_PER_SECOND
 def key_count_windows(spark: SparkSession, tables: str, size: int = 5) -> DataFrame:
     """Per key, the sum of every ``size`` consecutive values in ``seq`` order."""
     kv = inputs.key_values(spark, tables).valid
-    return windows.count_windows(kv, ["key"], ["seq"], "value", size, seq_bucket("seq", DEFAULT_SEQ_WIDTH))
+    width = width_for(inputs.table(spark, tables, "pair_lines"), F.col("seq"))
+    return windows.count_windows(kv, ["key"], ["seq"], "value", size, seq_bucket("seq", width))
 
 
 def feed_count_windows(spark: SparkSession, tables: str, size: int = 5) -> DataFrame:
     """The sum of every ``size`` consecutive numbers of the whole feed."""
     n = inputs.numbers(spark, tables).valid
-    return windows.count_windows(n, [], ["seq"], "value", size, seq_bucket("seq", DEFAULT_SEQ_WIDTH))
+    width = width_for(inputs.table(spark, tables, "number_lines"), F.col("seq"))
+    return windows.count_windows(n, [], ["seq"], "value", size, seq_bucket("seq", width))
 
 
 def key_arrival_windows(spark: SparkSession, tables: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
@@ -50,7 +51,8 @@ def feed_arrival_sliding(spark: SparkSession, tables: str) -> DataFrame:
 def key_arrival_sessions(spark: SparkSession, tables: str, gap_us: int = FIVE_SECONDS_US) -> DataFrame:
     """Per key, sessions of arrivals closed by ``gap_us`` of silence."""
     kv = inputs.key_values(spark, tables).valid
-    return windows.sessions(kv, ["key"], "arrival_ts", gap_us, "value")
+    width = width_for(inputs.table(spark, tables, "pair_lines"), F.unix_micros("arrival_ts"))
+    return windows.sessions(kv, ["key"], "arrival_ts", gap_us, "value", bucket_us=width)
 
 
 def event_time_windows(spark: SparkSession, tables: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
@@ -65,9 +67,14 @@ def event_time_sliding(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_time_sessions(spark: SparkSession, tables: str, gap_us: int = FIVE_SECONDS_US) -> DataFrame:
-    """Per key, event-time sessions merging records up to ``gap_us`` apart."""
+    """Per key, event-time sessions merging records up to ``gap_us`` apart.
+
+    Event times lie in the period the records arrived in, so the arrival
+    times of the raw lines size the time buckets.
+    """
     t = inputs.timed_values(spark, tables, "key", "ts", "value")
-    return windows.sessions(t, ["key"], "ts", gap_us, "value")
+    width = width_for(inputs.table(spark, tables, "timed_lines"), F.unix_micros("arrival_ts"))
+    return windows.sessions(t, ["key"], "ts", gap_us, "value", bucket_us=width)
 
 
 def closed_windows(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
@@ -79,7 +86,8 @@ def closed_windows(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataF
 def late_records(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
     """Every record in arrival order, flagged late when its window had fired."""
     t = inputs.timed_values(spark, tables, "arrival_ts", "ts_ms", "ts")
-    flagged = lateness.flag_late(t, ("arrival_ts", "partition", "offset"), 5000, delay_ms)
+    width = width_for(inputs.table(spark, tables, "timed_lines"), F.unix_micros("arrival_ts"))
+    flagged = lateness.flag_late(t, ("arrival_ts", "partition", "offset"), 5000, delay_ms, bucket_us=width)
     return flagged.select(
         "partition", "offset", "ts", lateness.ms_timestamp(F.col("_ws")).alias("window_start"), "late"
     )
