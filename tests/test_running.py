@@ -143,3 +143,13 @@ def test_sessions_match_brute_force(spark, bucket_us):
         expected.append((key, start, last + 5_000_000, total))
     to_ts = lambda us: pd.Timestamp(us, unit="us").to_pydatetime()
     assert got == sorted((k, to_ts(s), to_ts(e), t) for k, s, e, t in expected)
+
+
+def test_width_for_aims_at_target_rows(spark):
+    from eventide.operators.prefix import width_for
+
+    df = spark.range(0, 10_000).withColumnRenamed("id", "seq")
+    assert width_for(df, F.col("seq"), target_rows=100) == 100
+    assert width_for(df, F.col("seq"), target_rows=1 << 20) >= 10_000
+    empty = spark.createDataFrame([], "seq bigint")
+    assert width_for(empty, F.col("seq")) == 1
