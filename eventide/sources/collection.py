@@ -26,3 +26,9 @@ def attach_labels(
     c = codes.select(F.col(code).alias("_code"), F.col(label).alias("_label"))
     joined = facts.join(c, facts[fact_code] == F.col("_code"), "left")
     return joined.select(*[facts[x] for x in facts.columns], F.col("_label").alias(label))
+
+
+def number_range(spark: SparkSession, lo: int, hi: int, partitions: int | None = None) -> DataFrame:
+    """Integers ``lo`` to ``hi``, both included, as column ``id``, generated in
+    parallel by the executors (nothing passes through the driver)."""
+    return spark.range(lo, hi + 1, numPartitions=partitions)

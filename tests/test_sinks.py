@@ -128,3 +128,26 @@ def test_kafka_rows_decode_to_landed_columns(spark):
     got = [tuple(r) for r in decode_kafka(raw).orderBy("partition").collect()]
     assert [g[:2] + (g[3],) for g in got] == [(0, 7, None), (2, 41, "u1,A1,t,1,2,3")]
     assert decode_kafka(raw).columns == ["partition", "offset", "kafka_ts", "value"]
+
+
+def test_stream_sinks_append_each_batch_once(spark):
+    from eventide.sinks.files import stream_to_files
+
+    base = scratch_path(spark, "stream-sinks")
+    rows = [(f"A{i},x", i % 3, i) for i in range(30)]
+    df = spark.createDataFrame(rows, "aid string, event_type int, count bigint")
+    for i in range(3):
+        df.where(F.col("count") % 3 == i).coalesce(1).write.parquet(f"{base}/src/c{i:04d}")
+        src = spark.readStream.schema("aid string, event_type int, count bigint").parquet(f"{base}/src/c*/part-*")
+        stream_to_files(src, f"{base}/csv", f"{base}/ck_csv", fmt="csv").awaitTermination()
+        lines = src.select(tuple_line("aid", "event_type", "count").alias("line"))
+        stream_to_files(lines, f"{base}/text", f"{base}/ck_text", fmt="text").awaitTermination()
+    assert collect_set(read_csv(spark, f"{base}/csv", "aid string, event_type int, count bigint")) == Counter(rows)
+    expected_lines = Counter(f"({a},{e},{c})" for a, e, c in rows)
+    assert Counter(r["line"] for r in read_lines(spark, f"{base}/text").collect()) == expected_lines
+
+
+def test_number_range_includes_both_ends(spark):
+    from eventide.sources.collection import number_range
+
+    assert [r["id"] for r in number_range(spark, -2, 3, 2).collect()] == [-2, -1, 0, 1, 2, 3]
