@@ -39,12 +39,12 @@ def window_sums(df):
 
 
 def test_count_window_per_key_golden(spark):
-    trace = [("hadoop", 2), ("hadoop", 3), ("spark", 1), ("spark", 2), ("spark", 3), ("hue", 1), ("hue", 2), ("hue", 3)]
-    trace += [("hadoop", 1)] * 3 + [("spark", 1)] * 2 + [("flink", 1)] * 5 + [("hadoop", 1)] * 5
+    trace = [("amber", 2), ("amber", 3), ("birch", 1), ("birch", 2), ("birch", 3), ("cedar", 1), ("cedar", 2), ("cedar", 3)]
+    trace += [("amber", 1)] * 3 + [("birch", 1)] * 2 + [("delta", 1)] * 5 + [("amber", 1)] * 5
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(trace)], "seq bigint, key string, value int")
     out = windows.count_windows(df, ["key"], ["seq"], "value", 5, seq_bucket("seq", 4))
     got = Counter((r["key"], r["window_index"], r["total"]) for r in out.collect())
-    assert got == Counter({("hadoop", 0, 8): 1, ("spark", 0, 8): 1, ("flink", 0, 5): 1, ("hadoop", 1, 5): 1})
+    assert got == Counter({("amber", 0, 8): 1, ("birch", 0, 8): 1, ("delta", 0, 5): 1, ("amber", 1, 5): 1})
 
 
 def test_count_window_all_golden_and_short_tail(spark):
