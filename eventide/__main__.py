@@ -62,9 +62,11 @@ JOBS = {
     "complete_windows": windows.complete_windows,
 }
 
-# Jobs whose rejected input lines can be written with --quarantine.
+# Jobs with a second output: rejected input lines, or the late records of the
+# lateness audit, written with --quarantine.
 QUARANTINE = {
     "geo_activity_records": ingest.rejected_geo_lines,
+    "late_records": windows.late_side_output,
 }
 
 
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "noop"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
-    parser.add_argument("--quarantine", help="folder for rejected input lines (ingest jobs)")
+    parser.add_argument("--quarantine", help="folder for the side output: rejected lines, or late records")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

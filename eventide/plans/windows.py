@@ -93,6 +93,11 @@ def late_records(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFra
     )
 
 
+def late_side_output(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
+    """Only the records the audit marks late: the side output of the lateness audit."""
+    return late_records(spark, tables, delay_ms).where(F.col("late")).drop("late")
+
+
 def complete_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Per key, 5-second window totals marked complete across source partitions."""
     t = inputs.timed_values(spark, tables, "key", "ts_ms", "value")

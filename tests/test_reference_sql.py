@@ -70,3 +70,10 @@ def test_job_matches_reference_sql(spark, tables, name):
     expected_cols, expected = sql_rows(con, statement)
     assert cols == expected_cols
     assert got == expected, diff(got, expected)
+
+
+def test_late_side_output_holds_exactly_the_late_records(spark, sf001):
+    late = windows.late_side_output(spark, sf001)
+    audit = windows.late_records(spark, sf001)
+    assert late.count() == audit.where("late").count() > 0
+    assert late.columns == ["partition", "offset", "ts", "window_start"]

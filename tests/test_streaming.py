@@ -145,3 +145,15 @@ def test_running_sum_stream_and_unkeyed_count_windows(spark):
     assert collect_set(spark.read.parquet(f"{base}/sum").select("seq", "key", "running_total")) == collect_set(expected)
     expected_cw = windows.count_windows(batch_kv, [], ["seq"], "value", 5, seq_bucket("seq", 8))
     assert collect_set(spark.read.parquet(f"{base}/cw")) == collect_set(expected_cw)
+
+
+def test_enriched_geo_stream_equals_batch(spark, sf001):
+    from eventide.plans import activity
+    from eventide.session import read_table
+
+    base = scratch_path(spark, "enrich-geo-test")
+    read_table(spark, sf001, "geo_activity_lines").write.parquet(f"{base}/src/c0000")
+    boxes = read_table(spark, sf001, "province_boxes")
+    streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/ck", boxes=boxes)
+    got = spark.read.parquet(f"{base}/out").drop("batch")
+    assert collect_set(got) == collect_set(activity.located_activity(spark, sf001))
