@@ -54,9 +54,20 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
     return F.split(_col(c), _literal_pattern(sep), -1)
 
 
+_REGEX_META = ".$|()[{^?*+\\"
+
+
 def _literal_pattern(sep: str) -> str:
+    """A regex matching ``sep`` literally.
+
+    A single character is written bare (or with one backslash when it is a
+    regex metacharacter): the JVM splits such a pattern without compiling a
+    regex for every row.
+    """
     if not sep:
         raise ValueError("separator must not be empty")
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     return r"\Q" + sep.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
