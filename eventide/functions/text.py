@@ -18,8 +18,8 @@ INTEGER_TEXT = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 # A decimal number field: digits with an optional fraction, same padding.
 DECIMAL_TEXT = r"\A[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[\x00-\x20]*\z"
 
-# Word tokens: runs of ASCII letters, digits and '_' (a JVM ``\W+`` split).
-NON_WORD = r"[^a-zA-Z0-9_]+"
+# Word tokens: runs of ASCII letters, digits and '_' (what a JVM ``\W+`` split keeps).
+WORD = r"[a-zA-Z0-9_]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,6 +88,10 @@ def split_tokens(c: Column | str, sep: str = ",") -> Column:
     )
 
 
-def ascii_words(c: Column | str, pattern: str = NON_WORD) -> Column:
-    """Lower-case (Unicode), split on runs of non-word characters, drop empty pieces."""
-    return F.filter(F.split(F.lower(_col(c)), pattern, -1), lambda w: w != "")
+def ascii_words(c: Column | str, pattern: str = WORD) -> Column:
+    """Lower-case (Unicode), then the runs of word characters, in order.
+
+    Equal to splitting on runs of non-word characters and dropping empty
+    pieces; extracting the runs uses one compiled pattern for all rows.
+    """
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(pattern), 0)

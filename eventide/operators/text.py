@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.text import NON_WORD, ascii_words, split_tokens
+from eventide.functions.text import WORD, ascii_words, split_tokens
 
 
 def tokenize(lines: DataFrame, id_col: str, line_col: str = "line", sep: str = ",") -> DataFrame:
@@ -23,7 +23,7 @@ def tokenize(lines: DataFrame, id_col: str, line_col: str = "line", sep: str = "
     ).select(id_col, (F.col("pos") + 1).cast("int").alias("pos"), "token")
 
 
-def words(lines: DataFrame, id_col: str, line_col: str = "line", pattern: str = NON_WORD) -> DataFrame:
+def words(lines: DataFrame, id_col: str, line_col: str = "line", pattern: str = WORD) -> DataFrame:
     """One row per lower-cased ASCII word: ``id, pos`` (1-based among words), ``word``."""
     return lines.select(
         id_col, F.posexplode(ascii_words(line_col, pattern)).alias("pos", "word")
@@ -44,7 +44,7 @@ def word_count(lines: DataFrame, line_col: str = "line", sep: str = ",") -> Data
     )
 
 
-def word_count_normalized(lines: DataFrame, line_col: str = "line", pattern: str = NON_WORD) -> DataFrame:
+def word_count_normalized(lines: DataFrame, line_col: str = "line", pattern: str = WORD) -> DataFrame:
     """``word, count`` over lower-cased ASCII words."""
     return (
         lines.select(F.explode(ascii_words(line_col, pattern)).alias("word"))
