@@ -14,8 +14,8 @@ the order (for example ranges of ``seq`` or seconds of a timestamp):
 The fact rows are shuffled once, on ``(key, bucket)``; both the join and the
 second window reuse that partitioning.  A bucket bounds the rows one task must
 sort, and the carry table has one row per non-empty bucket.  The bucket
-expression must be non-decreasing along the order within a key, and key
-columns must not be NULL.
+expression must be non-decreasing along the order within a key, and neither
+the key columns nor the bucket may be NULL (such rows find no carry).
 """
 
 from __future__ import annotations
