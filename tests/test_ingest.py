@@ -130,3 +130,32 @@ def test_province_from_response(spark):
     df = spark.createDataFrame(rows, "status int, body string")
     got = [r[0] for r in df.select(province_from_response("status", "body")).collect()]
     assert got == ["云屿省", "", None, None, None, None, None, None, None, " Northmere "]
+
+
+def jvm_split(line: str, sep: str) -> list[str]:
+    """Model of a JVM String.split(sep): trailing empty pieces dropped; '' gives ['']."""
+    if line == "":
+        return [""]
+    pieces = line.split(sep)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def test_split_tokens_matches_the_jvm_rule_on_generated_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    collected: list[str] = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=[",", " ", "a", "b", "\t", "é", "|"], max_size=12))
+    def gather(line):
+        collected.append(line)
+
+    gather()
+    lines = sorted(set(collected) | {"", ",", ",,", "a,,b,,", ",a", " ", "| |"})
+    df = one_col(spark, lines)
+    for sep in (",", " ", "|"):
+        got = [r[0] for r in df.select(split_tokens("line", sep)).collect()]
+        assert got == [jvm_split(line, sep) for line in lines], sep
