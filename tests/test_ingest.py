@@ -159,3 +159,22 @@ def test_split_tokens_matches_the_jvm_rule_on_generated_lines(spark):
     for sep in (",", " ", "|"):
         got = [r[0] for r in df.select(split_tokens("line", sep)).collect()]
         assert got == [jvm_split(line, sep) for line in lines], sep
+
+
+def test_ascii_words_match_a_lower_then_findall_model(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    collected: list[str] = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=["a", "Z", "9", "_", " ", "-", "'", "É", "北", "ß", "\t"], max_size=14))
+    def gather(line):
+        collected.append(line)
+
+    gather()
+    lines = sorted(set(collected))
+    got = [r[0] for r in one_col(spark, lines).select(ascii_words("line")).collect()]
+    assert got == [re.findall(r"[a-z0-9_]+", line.lower()) for line in lines]
