@@ -93,7 +93,8 @@ class LanguageModel:
                 found = profiles(rows["text"].tolist(), dimensions)
                 for lang, at in rows.groupby("lang").indices.items():
                     sums[lang] = sums.get(lang, 0) + found[at].sum(axis=0, dtype=np.float64)
-            yield pd.DataFrame({"lang": list(sums), "weights": [v.tolist() for v in sums.values()]})
+            if sums:
+                yield pd.DataFrame({"lang": list(sums), "weights": [v.tolist() for v in sums.values()]})
 
         used = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
         parts = used.mapInPandas(bundle, "lang string, weights array<double>").select("lang", F.posexplode("weights"))

@@ -83,7 +83,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     total, longest = usable.agg(F.count("*"), F.sqrt(F.max(square))).first()
     sample = usable.select("v").orderBy(F.xxhash64("v"), F.xxhash64("vec_id")).limit(4 * PIVOTS).toPandas()["v"]
-    pivots = _spread(np.array(sample.tolist(), float).reshape(-1, n))
+    pivots = _spread(np.array(sample.tolist(), float).reshape(len(sample), n))
     pivots = np.column_stack([pivots, np.sqrt(np.maximum((longest or 0.0) ** 2 - (pivots**2).sum(axis=1), 0))])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:

@@ -47,18 +47,18 @@ def token_pieces(df: DataFrame, vocabulary: str, capacity: int = 2048, end_id: i
     return df.select("doc_id", "text").mapInPandas(cut, schema)
 
 
-def _exact_partners(free: np.ndarray, gap: int, length: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that add up to `gap`, beside one item of `length`."""
+def _exact_partners(free: np.ndarray, gap: int, length: int, partners: int) -> tuple[int, ...] | None:
+    """One, two or three (`partners`) available lengths that add up to `gap`, beside one item of `length`."""
 
     def enough(*parts: int) -> bool:
         return all(free[p] >= n for p, n in Counter((length, *parts)).items())
 
-    if free[gap] and enough(gap):
-        return (gap,)
+    if partners == 1:
+        return (gap,) if enough(gap) else None
     some = free[: gap + 1] > 0
-    for a in np.flatnonzero(some & some[::-1])[::-1]:
-        if a and a < gap and enough(a, gap - a):
-            return int(a), int(gap - a)
+    if partners == 2:
+        pairs = np.flatnonzero(some & some[::-1])[::-1].tolist()
+        return next(((a, gap - a) for a in pairs if enough(a, gap - a)), None)
     pairs = np.rint(np.convolve(some.astype(np.float32), some.astype(np.float32))[: gap + 1]) > 0
     for a in np.flatnonzero(some & pairs[::-1])[::-1]:
         rest = gap - a
@@ -72,28 +72,26 @@ def _exact_partners(free: np.ndarray, gap: int, length: int) -> tuple[int, ...]
 def pack_lengths(counts: np.ndarray, capacity: int) -> list[Pattern]:
     """Fillings of sequences for `counts[n]` items of each length n: item lengths, and how many sequences take them.
 
-    From the longest down, an item's gap is closed exactly by one, two or three others while such are available; what
-    remains is placed into the tightest gap that takes it. The work depends on the number of distinct lengths only.
+    From the longest down, an item's gap is closed exactly by one other item while such are available, then by two, then
+    by three; what remains is placed into the tightest gap that takes it. The work depends on the number of distinct
+    lengths only.
     """
     free = np.zeros(capacity + 1, np.int64)
     free[: len(counts)] = counts
     free[0] = 0
     fillings: list[Pattern] = [((capacity,), int(free[capacity]))] if free[capacity] else []
-    rest = np.zeros_like(free)
-    for length in range(capacity - 1, 0, -1):
-        while free[length]:
-            partners = _exact_partners(free, capacity - length, length)
-            if partners is None:
-                rest[length], free[length] = free[length], 0
-                break
-            need = Counter((length, *partners))
-            times = min(int(free[p]) // n for p, n in need.items())
-            for p, n in need.items():
-                free[p] -= n * times
-            fillings.append(((length, *partners), times))
+    free[capacity] = 0
+    for partners in (1, 2, 3):
+        for length in range(capacity - 1, 0, -1):
+            while free[length] and (found := _exact_partners(free, capacity - length, length, partners)):
+                need = Counter((length, *found))
+                times = min(int(free[p]) // n for p, n in need.items())
+                for p, n in need.items():
+                    free[p] -= n * times
+                fillings.append(((length, *found), times))
     gaps: dict[int, list[Pattern]] = {}
-    for length in np.flatnonzero(rest)[::-1].tolist():
-        left = int(rest[length])
+    for length in np.flatnonzero(free)[::-1].tolist():
+        left = int(free[length])
         while left and (fits := [g for g in gaps if g >= length]):
             gap = min(fits)
             items, times = gaps[gap].pop()
