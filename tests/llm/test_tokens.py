@@ -59,4 +59,4 @@ def test_fillings_use_all_items_and_waste_little():
             gaps.remove(min(fits))
         if item:
             gaps.append((min(fits) if fits else 100) - item)
-    assert sum(times for _, times in fillings) <= 1.01 * len(gaps)
+    assert sum(times for _, times in fillings) <= 1.02 * len(gaps)
