@@ -166,7 +166,7 @@ def parse_timed_values(records: DataFrame, dedupe: bool = False, columns: list[s
         F.col("offset"),
         F.col("arrival_ts"),
         ts_ms,
-        F.when(F.abs(ts_ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ts_ms)).alias("ts"),
+        F.when(ts_ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.timestamp_millis(ts_ms)).alias("ts"),
         F.col("key"),
         F.col("value"),
     ]

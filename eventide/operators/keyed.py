@@ -108,17 +108,20 @@ def running_reduce(
         pdf = pdf.sort_values(BUCKET, kind="stable")
         vals = pdf["_btotal"].to_numpy(dtype=np.int64) if out_type == "bigint" else pdf["_btotal"].to_numpy()
         folded = fold(vals)
-        pdf["_carry"] = [None] + folded[:-1]
+        pdf["_carry"] = pd.array([None] + folded[:-1], dtype="Int64" if out_type == "bigint" else object)
         return pdf[[*keys, BUCKET, "_carry"]]
 
     carries = bucket_totals.groupBy(*keys).applyInPandas(carry_fold, carry_schema)
 
+    # The first bucket has no carry.  A NULL would turn 64-bit integers into floats on their way to Python, so its rows
+    # pass their own value instead, with a flag.
     @F.pandas_udf(arrow_type)
-    def combine(carry: pd.Series, loc: pd.Series) -> pd.Series:
-        res = [b if a is None or pd.isna(a) else fn(a, b) for a, b in zip(carry, loc)]
-        return pd.Series(res, dtype="Int64" if out_type == "bigint" else None)
+    def combine(carried: pd.Series, carry: pd.Series, loc: pd.Series) -> pd.Series:
+        if isinstance(fn, np.ufunc):
+            return pd.Series(np.where(carried, fn(carry.to_numpy(), loc.to_numpy()), loc.to_numpy()))
+        return pd.Series([fn(a, b) if c else b for c, a, b in zip(carried, carry, loc, strict=True)], dtype=loc.dtype)
 
     joined = local.join(carries, [*keys, BUCKET], "inner")
     return joined.select(
-        *keys, *order, value, combine(F.col("_carry"), F.col("_local")).alias(out)
+        *keys, *order, value, combine(F.col("_carry").isNotNull(), F.coalesce("_carry", "_local"), F.col("_local")).alias(out)
     )

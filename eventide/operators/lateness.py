@@ -27,7 +27,7 @@ def window_start_ms(ts_ms: str | Column, size_ms: int) -> Column:
 
 def ms_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp (NULL beyond the timestamp range)."""
-    return F.when(F.abs(ms) <= _MAX_EPOCH_MS, F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def window_totals_ms(

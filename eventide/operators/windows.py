@@ -92,7 +92,8 @@ def sessions(
     A gap of exactly ``gap_us`` merges.  Returns ``keys..., session_start``
     (first time), ``session_end`` (last time + gap) and the 64-bit sum.
 
-    Rows are cut into ``(key, time bucket)`` groups.  Inside a bucket a
+    Rows of a key at the same instant are summed first, so the order below has
+    no ties.  The sums are cut into ``(key, time bucket)`` groups.  Inside a bucket a
     ``lag`` finds each row's predecessor; the first row of a bucket takes the
     last time of the key's previous non-empty bucket from a per-bucket summary.
     A row starts a session when its predecessor is missing or too far back,
@@ -102,8 +103,8 @@ def sessions(
     """
     keys = list(keys)
     t = F.unix_micros(F.col(time_col))
-    d = df.where(F.col(time_col).isNotNull()).select(
-        *keys, t.alias("_t"), F.col(value).cast("bigint").alias("_v")
+    d = df.where(F.col(time_col).isNotNull()).groupBy(*keys, t.alias("_t")).agg(
+        F.sum(F.col(value).cast("bigint")).alias("_v")
     )
     d = d.withColumn(BUCKET, F.floor(F.col("_t") / bucket_us).cast("bigint"))
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy("_t")

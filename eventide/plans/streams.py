@@ -26,13 +26,6 @@ TOPIC_SCHEMA = "offset bigint, partition int, kafka_ts timestamp, value string"
 TIMED_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, line string"
 FEED_SCHEMA = "seq bigint, arrival_ts timestamp, line string"
 
-# Copies of a landed record share its timestamp; they are dropped while they
-# arrive within this delay of the newest timestamp seen.  Spark's watermarked
-# dedupe also drops rows older than the watermark, so the delay must exceed
-# how far one topic partition's landing can lag behind another's.  A live
-# Kafka source reads each offset once and needs no dedupe (copy_delay=None).
-COPY_DELAY = "1 hour"
-
 
 def _landed(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -129,19 +122,19 @@ def count_window_lines(spark: SparkSession, src: str, out: str, checkpoint: str,
     _finish(q)
 
 
-def drop_copies(records: DataFrame, time_col: str, copy_delay: str | None = COPY_DELAY) -> DataFrame:
-    """Drop landed copies of a record within ``copy_delay`` of the newest time seen."""
-    if copy_delay is None:
-        return records
-    return records.withWatermark(time_col, copy_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+def drop_copies(records: DataFrame) -> DataFrame:
+    """Each landed record once, in whatever order topic partitions and their copies land.
+
+    The state store keeps the (partition, offset) pairs seen, without a time limit: a limit would also drop records that
+    land late for the first time. A live Kafka source reads each offset once and doesn't need this.
+    """
+    return records.dropDuplicates(["partition", "offset"])
 
 
-def geo_records_stream(
-    spark: SparkSession, src: str, max_files: int | None = None, copy_delay: str | None = COPY_DELAY
-) -> DataFrame:
-    """Landed geo activity files as parsed records, each (partition, offset) once."""
+def geo_records_stream(spark: SparkSession, src: str, max_files: int | None = None, copies: bool = True) -> DataFrame:
+    """Landed geo activity files as parsed records, each (partition, offset) once if the files may hold `copies`."""
     recs = parse_activity(_landed(spark, src, TOPIC_SCHEMA, max_files), geo=True, dedupe=False).valid
-    return drop_copies(recs, "kafka_ts", copy_delay)
+    return drop_copies(recs) if copies else recs
 
 
 def live_totals(spark: SparkSession, src: str, table: ParquetTable, checkpoint: str, max_files: int | None = 1) -> None:
@@ -179,7 +172,7 @@ def event_windows_dropping_late(
     when the input has ended.
     """
     recs = parse_timed_values(_landed(spark, src, TIMED_SCHEMA, max_files), dedupe=False).valid
-    recs = drop_copies(recs, "arrival_ts")
+    recs = drop_copies(recs)
     fn = LateDropWindows(spark, state, out, 5000, delay_ms)
     q = recs.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _finish(q)
@@ -223,13 +216,13 @@ def enriched_activity(
     With ``dim`` the lines are ``uid,aid,time,eventType,province`` records named
     by the newest dimension row of their aid; with ``boxes`` they are geo lines
     given the province of their point ('' on a miss).  Copies of a record are
-    dropped within the copy delay.  Each micro-batch is written once to
+    dropped.  Each micro-batch is written once to
     ``out/batch=<id>`` and ``quarantine/batch=<id>`` (rewritten on replay), and
     the dimension is read again for every batch, so renamed activities show up
     without a restart.
     """
     geo = boxes is not None
-    raw = drop_copies(_landed(spark, src, TOPIC_SCHEMA, max_files), "kafka_ts")
+    raw = drop_copies(_landed(spark, src, TOPIC_SCHEMA, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_activity(batch, geo=geo)

@@ -106,6 +106,13 @@ def test_running_reduce_equals_running_sum(spark, fn):
     assert {r["seq"]: r["reduced"] for r in out.collect()} == brute(rows, _sum)
 
 
+@pytest.mark.parametrize("fn", [np.add, operator.add])
+def test_running_reduce_is_exact_beyond_the_integers_of_floats(spark, fn):
+    df = spark.createDataFrame([(0, "k", 2**53)] + [(i, "k", 1) for i in range(1, 12)], "seq bigint, key string, value bigint")
+    out = keyed.running_reduce(df, ["key"], ["seq"], "value", fn, seq_bucket("seq", 3))
+    assert {r["seq"]: r["reduced"] for r in out.collect()} == {i: 2**53 + i for i in range(12)}
+
+
 def test_count_windows_match_brute_force(frame):
     rows, df = frame
     out = windows.count_windows(df.fillna(0, ["value"]), ["key"], ["seq"], "value", 5, seq_bucket("seq", 6))

@@ -11,8 +11,9 @@ from eventide.operators import lateness, windows
 from eventide.operators.keyed import running_max
 from eventide.operators.prefix import seq_bucket
 from eventide.operators.ingest import parse_key_values
-from eventide.plans import streams
-from eventide.session import scratch_path
+from eventide.plans import activity, streams
+from eventide.session import read_table, scratch_path
+from eventide.sinks.tables import ParquetTable
 from eventide.streaming.batches import LateDropWindows
 from tests.support import collect_set
 
@@ -157,3 +158,15 @@ def test_enriched_geo_stream_equals_batch(spark, sf001):
     streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/ck", boxes=boxes)
     got = spark.read.parquet(f"{base}/out").drop("batch")
     assert collect_set(got) == collect_set(activity.located_activity(spark, sf001))
+
+
+def test_live_totals_when_topic_partitions_land_one_after_another(spark, sf001):
+    landed = read_table(spark, sf001, "geo_activity_lines")
+    base = scratch_path(spark, "partition-order-test")
+    table = ParquetTable(spark, f"{base}/table", ["aid", "event_type"])
+    table.initialize(spark.createDataFrame([], "aid string, event_type int, count bigint"))
+    # The first partition lands again at the end, as after a restart of the consumer.
+    for i, partition in enumerate([4, 0, 5, 1, 3, 2, 4]):
+        landed.where(F.col("partition") == partition).coalesce(1).write.parquet(f"{base}/src/c{i:04d}")
+        streams.live_totals(spark, f"{base}/src/c*/part-*", table, f"{base}/ck", None)
+    assert collect_set(table.read().select("aid", "event_type", "count")) == collect_set(activity.counts(spark, sf001))

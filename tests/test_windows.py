@@ -38,13 +38,34 @@ def window_sums(df):
     return Counter((r["key"], int(r["window_start"].timestamp() * 1000), r["total"]) for r in df.collect())
 
 
-def test_count_window_per_key_golden(spark):
-    trace = [("amber", 2), ("amber", 3), ("birch", 1), ("birch", 2), ("birch", 3), ("cedar", 1), ("cedar", 2), ("cedar", 3)]
-    trace += [("amber", 1)] * 3 + [("birch", 1)] * 2 + [("delta", 1)] * 5 + [("amber", 1)] * 5
-    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(trace)], "seq bigint, key string, value int")
-    out = windows.count_windows(df, ["key"], ["seq"], "value", 5, seq_bucket("seq", 4))
-    got = Counter((r["key"], r["window_index"], r["total"]) for r in out.collect())
-    assert got == Counter({("amber", 0, 8): 1, ("birch", 0, 8): 1, ("delta", 0, 5): 1, ("amber", 1, 5): 1})
+def test_count_windows_are_full_groups_in_each_keys_order(spark):
+    rows = [(seq, "odd" if seq % 3 else "even", seq * seq % 17 - 4) for seq in range(100, 163)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, value int").repartition(5)
+    expected = {}
+    for key in ("odd", "even"):
+        own = [value for _, k, value in rows if k == key]
+        expected |= {(key, i): sum(own[5 * i : 5 * i + 5]) for i in range(len(own) // 5)}
+    for width in (1, 7, 1000):
+        out = windows.count_windows(df, ["key"], ["seq"], "value", 5, seq_bucket("seq", width)).collect()
+        assert {(r["key"], r["window_index"]): r["total"] for r in out} == expected
+        assert len(out) == len(expected)
+
+
+def test_sessions_with_many_rows_at_the_same_instant(spark):
+    # Per key: 20 equal instants, 5 s later one more (same session), 5.000001 s later a new session of 20.
+    times = [0] * 20 + [5_000_000] + [10_000_001] * 20
+    df = spark.range(300).selectExpr("cast(id as string) key").crossJoin(
+        spark.createDataFrame([(t,) for t in times], "us bigint").selectExpr("timestamp_micros(us) ts", "1 value")
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in ("-1", before):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            for bucket_us in (1_000_000, 7_000_000, 100_000_000):
+                out = windows.sessions(df, ["key"], "ts", 5_000_000, bucket_us=bucket_us)
+                assert Counter(r["total"] for r in out.collect()) == {21: 300, 20: 300}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_count_window_all_golden_and_short_tail(spark):
