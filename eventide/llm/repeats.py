@@ -121,26 +121,26 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in text_batches(frames):
-            for doc, key, text in rows[["_id", "_hash", "text"]].itertuples(index=False):
-                data = np.frombuffer(text.encode(), np.uint8)
-                if len(data) >= length:
-                    found = pd.DataFrame(string_blocks(data, length, values), columns=["start", "core", "whole"])
-                    found.insert(0, "_hash", key)
-                    found.insert(0, "_id", doc)
-                    yield found
+            encoded = [text.encode() for text in rows["text"]]
+            long = [i for i, data in enumerate(encoded) if len(data) >= length]
+            if long:
+                found = [string_blocks(np.frombuffer(encoded[i], np.uint8), length, values) for i in long]
+                owner = np.repeat(long, [len(f) for f in found])
+                columns = pd.DataFrame(np.concatenate(found), columns=["start", "core", "whole"])
+                yield pd.concat([rows[["_id", "_hash"]].iloc[owner].reset_index(drop=True), columns], axis=1)
 
     texts = keyed(docs).select("_id", "_hash", "text")
     blocks = stored(texts.mapInPandas(cut, f"{place}, core bigint, whole bigint"), "string-blocks")
     shared = blocks.groupBy("core").count().where("count > 1").select("core")
-    blocks = stored(blocks.join(small(stored(shared, "shared-parts")), "core"), "shared-blocks")
+    blocks = stored(blocks.join(stored(shared, "shared-parts"), "core"), "shared-blocks")
     kinds = stored(
         blocks.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("_id", "_hash", "start")).alias("one")), "block-kinds"
     )
-    equal = blocks.join(small(kinds.where("n > 1").select("core", "whole")), ["core", "whole"]).select("_id", "_hash", "start")
+    equal = blocks.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("_id", "_hash", "start")
     equal = equal.select("_id", "_hash", (F.col("start") - STEP + 1).alias("start"), (F.col("start") + length).alias("stop"))
 
     partly = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
-    wanted = kinds.join(small(stored(partly.select("core", "kinds"), "differing-parts")), "core")
+    wanted = kinds.join(stored(partly.select("core"), "differing-parts"), "core")
     places = F.collect_list(F.struct(F.col("one.start").alias("start"), "core", "n")).alias("places")
     wanted = stored(wanted.groupBy(F.col("one._id").alias("_id"), F.col("one._hash").alias("_hash")).agg(places), "block-places")
 
@@ -169,8 +169,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 out += [(doc, key, first + int(r[0]), first + int(r[-1]) + length) for r in runs]
         return pd.DataFrame(out, columns=["_id", "_hash", "start", "stop"])
 
-    task = F.pmod(F.xxhash64("core"), F.lit(tasks)).alias("task")
-    some = found.withColumn("task", task).groupBy("task").applyInPandas(compare, f"{place}, stop bigint")
+    # A fixed number of partitions: few bytes take long to sort, so Spark must not merge partitions by size.
+    dealt = found.withColumn("task", F.pmod(F.xxhash64("core"), F.lit(tasks))).repartition(tasks, "task")
+    some = dealt.groupBy("task").applyInPandas(compare, f"{place}, stop bigint")
     return equal.unionByName(some)
 
 
