@@ -17,11 +17,11 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _NONE = np.iinfo(np.int32).max
 
 
-def _category_ranges(major: str) -> str:
-    """Regex ranges of all characters whose general category starts with `major`."""
+def _category_ranges(major: str, last: int) -> str:
+    """Regex ranges of all characters up to `last` whose general category starts with `major`."""
     ranges, start = [], None
-    for code in range(sys.maxunicode + 2):
-        inside = code <= sys.maxunicode and unicodedata.category(chr(code))[0] == major
+    for code in range(last + 2):
+        inside = code <= last and unicodedata.category(chr(code))[0] == major
         if inside and start is None:
             start = code
         elif not inside and start is not None:
@@ -30,10 +30,13 @@ def _category_ranges(major: str) -> str:
     return "".join(ranges)
 
 
-@lru_cache(maxsize=1)
-def pre_token_pattern() -> re.Pattern[str]:
-    """Contractions, words, numbers, other signs and white space; all but the first take one leading space."""
-    letters, digits = _category_ranges("L"), _category_ranges("N")
+@lru_cache(maxsize=2)
+def pre_token_pattern(last: int = sys.maxunicode) -> re.Pattern[str]:
+    """Contractions, words, numbers, other signs and white space; all but the first take one leading space.
+
+    The pattern holds for texts without characters beyond `last`. It is much faster without the many ranges there.
+    """
+    letters, digits = _category_ranges("L", last), _category_ranges("N", last)
     return re.compile(
         f" ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{digits}]+| ?[^{_WHITE}{letters}{digits}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
     )
@@ -70,7 +73,8 @@ class ByteBpe:
 
     def pieces(self, text: str) -> list[str]:
         """Pre-tokens of a text; special strings stay whole."""
-        find = pre_token_pattern().findall
+        rare = len(text.encode("utf-16-le")) > 2 * len(text)
+        find = pre_token_pattern(sys.maxunicode if rare else 0xFFFF).findall
         if not self._special.search(text):
             return find(text)
         found, at = [], 0
@@ -133,7 +137,7 @@ class ByteBpe:
 
 
 #: Pre-tokens that one Python worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -143,20 +147,34 @@ def load_bpe(path: str) -> ByteBpe:
 
 
 class PieceMemory:
-    """What `make(ids)` gives for each pre-token, computed once for all pre-tokens that are new in a batch."""
+    """A value for each pre-token, computed once for all pre-tokens that are new in a batch.
+
+    `make(ids, ends)` gives the values of several pre-tokens, whose ids stand end to end.
+    """
 
-    def __init__(self, bpe: ByteBpe, make: Callable[[np.ndarray], Any]):
+    def __init__(self, bpe: ByteBpe, make: Callable[[np.ndarray, np.ndarray], list[Any]]):
         self.bpe, self.make = bpe, make
         self.known: dict[str, Any] = {}
 
     def __call__(self, texts: Sequence[str]) -> list[list[Any]]:
         found = [self.bpe.pieces(text) for text in texts]
         if len(self.known) > REMEMBERED or not self.known:
-            self.known = {s: self.make(np.array([i], np.int32)) for s, i in self.bpe.specials.items()}
-        fresh = list(set(chain.from_iterable(found)) - self.known.keys())
+            special = np.array(list(self.bpe.specials.values()), np.int32)
+            self.known = dict(zip(self.bpe.specials, self.make(special, np.arange(1, len(special) + 1)), strict=True))
+        fresh = list(set(chain.from_iterable(found)).difference(self.known))
         if fresh:
             ids, counts = self.bpe.encode([word.encode() for word in fresh])
-            ends = np.cumsum(counts).tolist()
-            self.known.update(zip(fresh, (self.make(ids[a:b]) for a, b in zip([0, *ends], ends)), strict=False))
+            self.known.update(zip(fresh, self.make(ids, np.cumsum(counts)), strict=True))
         get = self.known.__getitem__
         return [list(map(get, pieces)) for pieces in found]
+
+
+def token_numbers(ids: np.ndarray, ends: np.ndarray) -> list[int]:
+    """How many tokens each pre-token has."""
+    return np.diff(ends, prepend=0).tolist()
+
+
+def token_bytes(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Each pre-token's ids as little-endian 32-bit integers."""
+    data, stops = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+    return [data[a:b] for a, b in zip([0, *stops], stops, strict=False)]

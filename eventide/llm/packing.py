@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import PieceMemory, load_bpe
+from eventide.llm.bpe import PieceMemory, load_bpe, token_bytes
 from eventide.llm.frames import stored, text_batches
 from eventide.session import read_table
 
@@ -30,7 +30,7 @@ def token_pieces(df: DataFrame, vocabulary: str, capacity: int = 2048, end_id: i
     """
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = PieceMemory(load_bpe(vocabulary), lambda ids: ids.astype("<u4").tobytes())
+        ids_of = PieceMemory(load_bpe(vocabulary), token_bytes)
         end = int(end_id).to_bytes(4, "little")
         for rows in text_batches(frames):
             out = []

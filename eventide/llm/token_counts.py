@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import PieceMemory, load_bpe
+from eventide.llm.bpe import PieceMemory, load_bpe, token_numbers
 from eventide.llm.frames import from_texts
 from eventide.session import read_table
 
@@ -23,7 +23,7 @@ def token_counts(df: DataFrame, vocabulary: str, limit: int = 512) -> DataFrame:
     """
 
     def counter() -> Callable[[list[str]], pd.DataFrame]:
-        sizes = PieceMemory(load_bpe(vocabulary), len)
+        sizes = PieceMemory(load_bpe(vocabulary), token_numbers)
         return lambda texts: pd.DataFrame({"n_tokens": [sum(n) for n in sizes(texts)]}, dtype="int64")
 
     counted = df.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), from_texts(counter, "n_tokens bigint").alias("found"))
