@@ -38,7 +38,8 @@ def from_texts(make: Callable[[], Callable[[list[str]], pd.DataFrame]], schema:
             parts = [function(rows["text"].tolist()) for rows in text_batches([texts.to_frame("text")], chars)]
             yield pd.concat(parts, ignore_index=True) if parts else function([])
 
-    return compute(F.col("text"))
+    # Spark may copy a deterministic expression into a filter and so compute it twice, in twice as many Python workers.
+    return compute.asNondeterministic()(F.col("text"))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
