@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.session import scratch_path
 
 #: Characters of text that one step in a Python worker holds decoded into arrays; a longer text is a step of its own.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 
 
 def text_batches(frames: Iterable[pd.DataFrame], chars: int = BATCH_CHARS) -> Iterator[pd.DataFrame]:

@@ -34,7 +34,7 @@ def _counted_words(texts: DataFrame) -> DataFrame:
     """How often each word (`word` is its hash, `class` its class) stands in the column `text`."""
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in text_batches(frames, 8 * BATCH_CHARS):
+        for rows in text_batches(frames, 16 * BATCH_CHARS):
             hashes, _, endings = hashed_words(rows["text"].tolist(), ENDING)
             words, first, times = np.unique(hashes, return_index=True, return_counts=True)
             classes = (endings[first] % np.uint64(CLASSES)).astype(np.int32)
