@@ -101,21 +101,24 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int, left: np.ndarr
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(common.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        has = np.zeros((len(sets), min(4096, int(common.sum()) - start)), np.float32)
+    for start in range(0, int(common.sum()), 1024):
+        a, b = np.searchsorted(column, [start, start + 1024])
+        has = np.zeros((len(sets), min(1024, int(common.sum()) - start)), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         shared += has @ has.T
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-    if left is not None:
-        linked &= left[:, None] != left
+
+    def linked(at: int) -> np.ndarray:
+        both = shared[at].astype(np.float64)
+        near = 100 * both >= percent * (sizes[at] + sizes - both)
+        return near if left is None else near & (left != left[at])
+
     found, waiting = [], np.ones(len(sets), bool)
     while waiting.any():
         front = [int(waiting.argmax())]
         waiting[front] = False
         while front:
             at = front.pop()
-            new = np.flatnonzero(linked[at] & waiting)
+            new = np.flatnonzero(linked(at) & waiting)
             waiting[new] = False
             front += new.tolist()
             found += [(int(ids[at]), int(i)) for i in ids[new]]
