@@ -23,7 +23,7 @@ UNKNOWN = "und"
 def _letter_slots() -> np.ndarray:
     """Slot of each code point: 0 for anything that is not a letter."""
     codes = np.arange(sys.maxunicode + 1)
-    letters = np.fromiter((chr(c).isalpha() for c in codes.tolist()), bool, len(codes))
+    letters = np.fromiter((chr(c).isalpha() for c in range(len(codes))), bool, len(codes))
     return np.where(letters, 1 + (codes ^ (codes >> 8) * 37) % (SLOTS - 1), 0).astype(np.int16)
 
 
