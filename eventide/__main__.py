@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventide.plans import activity, delivery, ingest, keyed, text, windows
+from eventide.plans import activity, delivery, ingest, keyed, reports, text, windows
 from eventide.session import apply_recommended
 
 JOBS = {
@@ -60,12 +60,23 @@ JOBS = {
     "closed_windows": windows.closed_windows,
     "late_records": windows.late_records,
     "complete_windows": windows.complete_windows,
+    "counts_by_name": reports.counts_by_name,
+    "daily_activity": reports.daily_activity,
+    "hourly_leaders": reports.hourly_leaders,
+    "unanswered_points": reports.unanswered_points,
+    "topic_balance": reports.topic_balance,
+    "rejected_activity_lines": ingest.rejected_activity_lines,
+    "rejected_value_lines": ingest.rejected_value_lines,
+    "late_records_written": delivery.late_records_written,
+    "late_by_delay": windows.late_by_delay,
+    "complete_sliding_windows": windows.complete_sliding_windows,
 }
 
 # Jobs with a second output: rejected input lines, or the late records of the
 # lateness audit, written with --quarantine.
 QUARANTINE = {
     "geo_activity_records": ingest.rejected_geo_lines,
+    "activity_records": ingest.rejected_activity_lines,
     "late_records": windows.late_side_output,
 }
 

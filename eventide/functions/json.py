@@ -12,6 +12,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_answer(status: Column | str, body: Column | str) -> Column:
+    """Whether a reverse-geocoder response has status 200 and a JSON object whose ``regeocode`` is a non-empty object."""
+    doc = F.try_parse_json(_col(body))
+    regeocode_type = F.schema_of_variant(F.try_variant_get(doc, "$.regeocode", "variant"))
+    found = (
+        (_col(status) == 200)
+        & F.schema_of_variant(doc).startswith("OBJECT<")
+        & regeocode_type.startswith("OBJECT<")
+        & (regeocode_type != "OBJECT<>")
+    )
+    return F.coalesce(found, F.lit(False))
+
+
 def province_from_response(status: Column | str, body: Column | str) -> Column:
     """Province text of a reverse-geocoder response, or NULL.
 
@@ -21,16 +34,10 @@ def province_from_response(status: Column | str, body: Column | str) -> Column:
     text, ``{}``, missing keys and non-string provinces such as ``[]`` give NULL.
     The body is parsed once into a VARIANT and probed for value types.
     """
-    status, body = _col(status), _col(body)
-    doc = F.try_parse_json(body)
-    regeocode_type = F.schema_of_variant(F.try_variant_get(doc, "$.regeocode", "variant"))
+    doc = F.try_parse_json(_col(body))
     province_type = F.schema_of_variant(F.try_variant_get(doc, PROVINCE_PATH, "variant"))
     return F.when(
-        (status == 200)
-        & F.schema_of_variant(doc).startswith("OBJECT<")
-        & regeocode_type.startswith("OBJECT<")
-        & (regeocode_type != "OBJECT<>")
-        & (province_type == "STRING"),
+        has_answer(status, body) & (province_type == "STRING"),
         F.try_variant_get(doc, PROVINCE_PATH, "string"),
     )
 

@@ -18,6 +18,9 @@ INTEGER_TEXT = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 # A decimal number field: digits with an optional fraction, same padding.
 DECIMAL_TEXT = r"\A[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[\x00-\x20]*\z"
 
+# A date and time of day, to the second.
+MOMENT_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 # Word tokens: runs of ASCII letters, digits and '_' (what a JVM ``\W+`` split keeps).
 WORD = r"[a-zA-Z0-9_]+"
 
@@ -49,6 +52,17 @@ def decimal_field(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), trim_control(c).try_cast("double"))
 
 
+def moment_field(c: Column | str) -> Column:
+    """The field as the UTC instant of a padded ``yyyy-MM-dd HH:mm:ss``, else NULL, in any session time zone."""
+    text = trim_control(c)
+    return F.when(text.rlike(MOMENT_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def day_field(c: Column | str) -> Column:
+    """The date of a field that ``moment_field`` accepts, else NULL."""
+    return F.when(moment_field(c).isNotNull(), F.substring(trim_control(c), 1, 10).try_cast("date"))
+
+
 def split_fields(c: Column | str, sep: str = ",") -> Column:
     """Split on a literal separator, keeping every empty field (trailing ones too)."""
     return F.split(_col(c), _literal_pattern(sep), -1)

@@ -49,8 +49,11 @@ ACTIVITY_COLUMNS = [
 
 
 class Parsed(NamedTuple):
+    """``checked``, for topic lines, holds every line's record key and ``ok``: whether the line is valid."""
+
     valid: DataFrame
     rejected: DataFrame
+    checked: DataFrame | None = None
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -135,7 +138,7 @@ def parse_activity(
     rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "kafka_ts", "value")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)
-    return Parsed(valid, rejected)
+    return Parsed(valid, rejected, typed.select(*RECORD_KEY, ok.alias("ok")))
 
 
 def parse_timed_values(records: DataFrame, dedupe: bool = False, columns: list[str] | None = None) -> Parsed:
@@ -175,7 +178,7 @@ def parse_timed_values(records: DataFrame, dedupe: bool = False, columns: list[s
     rejected = _rows_where(typed, ~ok, [F.col(c) for c in ("partition", "offset", "arrival_ts", "line")])
     if dedupe:
         valid, rejected = distinct_records(valid), distinct_records(rejected)
-    return Parsed(valid, rejected)
+    return Parsed(valid, rejected, typed.select(*RECORD_KEY, ok.alias("ok")))
 
 
 def parse_key_values(lines: DataFrame) -> Parsed:

@@ -31,10 +31,24 @@ def ms_timestamp(ms: Column) -> Column:
 
 
 def window_totals_ms(
-    records: DataFrame, keys: Sequence[str], size_ms: int, ts_ms: str = "ts_ms", value: str = "value"
+    records: DataFrame,
+    keys: Sequence[str],
+    size_ms: int,
+    ts_ms: str = "ts_ms",
+    value: str = "value",
+    slide_ms: int | None = None,
 ) -> DataFrame:
-    """``keys..., _ws`` (window start in ms) and the 64-bit ``total`` per window."""
-    return records.groupBy(*keys, window_start_ms(ts_ms, size_ms).alias("_ws")).agg(
+    """``keys..., _ws`` (window start in ms) and the 64-bit ``total`` per window.
+
+    With ``slide_ms``, a divisor of ``size_ms``, windows overlap and a record counts in each one that holds it.
+    """
+    step = slide_ms or size_ms
+    if size_ms % step:
+        raise ValueError("the window size must be a multiple of the slide")
+    start = window_start_ms(ts_ms, step)
+    if step < size_ms:
+        start = F.explode(F.array(*[start - i * step for i in range(size_ms // step)]))
+    return records.select(*keys, value, start.alias("_ws")).groupBy(*keys, "_ws").agg(
         F.sum(F.col(value).cast("bigint")).alias("total")
     )
 
@@ -68,6 +82,53 @@ def mark_closed(
     return _with_window_bounds(totals, keys, size_ms, [closed.alias("closed")])
 
 
+def _seen_before(
+    records: DataFrame, arrival_order: Sequence[str], size_ms: int, ts_ms: str, bucket_us: int
+) -> DataFrame:
+    """Add ``_seen``, the greatest ``ts_ms`` of earlier arrivals, and ``_ws``, the record's window start in ms."""
+    order = list(arrival_order)
+    marked = running(
+        records, [], order, time_bucket(order[0], bucket_us), {"_seen": ("max", ts_ms)}, inclusive=False
+    )
+    return marked.withColumn("_ws", window_start_ms(ts_ms, size_ms))
+
+
+def late_by_delay(
+    records: DataFrame,
+    keys: Sequence[str],
+    delays_s: Sequence[int],
+    arrival_order: Sequence[str] = ("arrival_ts", "partition", "offset"),
+    size_ms: int = 5000,
+    ts_ms: str = "ts_ms",
+    value: str = "value",
+    bucket_us: int = US_PER_SECOND,
+) -> DataFrame:
+    """For each watermark delay: all records, the late ones, their sum, and the windows that miss at least one.
+
+    One pass serves every delay. Late records are first counted per key and window, combined map-side.
+    """
+    delays = sorted(set(delays_s))
+    marked = _seen_before(records, arrival_order, size_ms, ts_ms, bucket_us)
+    late = [F.col("_ws") + (size_ms - 1) <= F.col("_seen") - F.lit(1000 * d) for d in delays]
+    n, total = F.count(F.lit(1)).alias("_n"), F.col(value).cast("bigint")
+    windows = marked.groupBy(*keys, "_ws").agg(
+        n,
+        *[F.count_if(is_late).alias(f"_late_{d}") for d, is_late in zip(delays, late)],
+        *[F.sum(F.when(is_late, total)).alias(f"_total_{d}") for d, is_late in zip(delays, late)],
+    )
+    figures = [
+        F.struct(
+            F.lit(d).alias("delay_s"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("records"),
+            F.coalesce(F.sum(f"_late_{d}"), F.lit(0)).alias("late_records"),
+            F.coalesce(F.sum(f"_total_{d}"), F.lit(0)).alias("late_total"),
+            F.count_if(F.col(f"_late_{d}") > 0).alias("short_windows"),
+        )
+        for d in delays
+    ]
+    return windows.agg(F.array(*figures).alias("_rows")).select(F.inline("_rows"))
+
+
 def flag_late(
     records: DataFrame,
     arrival_order: Sequence[str] = ("arrival_ts", "partition", "offset"),
@@ -87,14 +148,10 @@ def flag_late(
     ``seed_ms`` is the greatest event time seen before these records (for a
     stream, before this micro-batch).
     """
-    order = list(arrival_order)
-    marked = running(
-        records, [], order, time_bucket(order[0], bucket_us), {"_seen": ("max", ts_ms)}, inclusive=False
-    )
+    marked = _seen_before(records, arrival_order, size_ms, ts_ms, bucket_us)
     seen = F.col("_seen") if seed_ms is None else F.greatest(F.col("_seen"), F.lit(seed_ms))
-    ws = window_start_ms(ts_ms, size_ms)
-    late = F.coalesce(ws + (size_ms - 1) <= seen - F.lit(delay_ms), F.lit(False))
-    return marked.withColumn("_ws", ws).withColumn("late", late).drop("_seen")
+    late = F.coalesce(F.col("_ws") + (size_ms - 1) <= seen - F.lit(delay_ms), F.lit(False))
+    return marked.withColumn("late", late).drop("_seen")
 
 
 def window_completeness(
@@ -104,6 +161,7 @@ def window_completeness(
     source_partition: str = "partition",
     ts_ms: str = "ts_ms",
     value: str = "value",
+    slide_ms: int | None = None,
 ) -> DataFrame:
     """Window totals with ``complete`` and the source partition that lags most.
 
@@ -117,7 +175,7 @@ def window_completeness(
     lagging = progress.select(
         F.min_by(source_partition, F.struct(F.col("_p"), F.col(source_partition)))
     ).scalar()
-    totals = window_totals_ms(records, keys, size_ms, ts_ms, value)
+    totals = window_totals_ms(records, keys, size_ms, ts_ms, value, slide_ms)
     complete = (F.col("_ws") + (size_ms - 1)) <= low
     return _with_window_bounds(
         totals, keys, size_ms, [complete.alias("complete"), lagging.cast("int").alias("lagging_partition")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json import province_from_response
-from eventide.operators.ingest import ACTIVITY_COLUMNS
+from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_timed_values
 from eventide.plans import inputs
 from eventide.sources.topic import distinct_records, topic_records
 
@@ -34,6 +34,26 @@ def rejected_geo_lines(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_records(rejected).select("partition", "offset", "kafka_ts", "value")
 
 
+def rejected_activity_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarantine of the activity topic: each malformed record once, its text unchanged."""
+    rejected = parse_activity(inputs.table(spark, tables, "activity_lines")).rejected
+    return distinct_records(rejected).select("partition", "offset", "kafka_ts", "value")
+
+
+def rejected_value_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """One quarantine for the timed, key-value and number feeds: each malformed line once, with feed and position."""
+    timed = distinct_records(parse_timed_values(inputs.table(spark, tables, "timed_lines")).rejected)
+    out = timed.select(
+        F.lit("timed_lines").alias("feed"), "partition", F.col("offset").alias("position"), "arrival_ts", "line"
+    )
+    feeds = {"pair_lines": inputs.key_values(spark, tables), "number_lines": inputs.numbers(spark, tables)}
+    for feed, parsed in feeds.items():
+        none = F.lit(None).cast("int").alias("partition")
+        lines = parsed.rejected.select(F.lit(feed).alias("feed"), none, F.col("seq").alias("position"), "arrival_ts", "line")
+        out = out.unionByName(lines)
+    return out
+
+
 def timed_records(spark: SparkSession, tables: str) -> DataFrame:
     """``epoch_ms,key,value`` lines as event-time records."""
     return inputs.timed_values(spark, tables).select(

@@ -421,3 +421,117 @@ SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, tot
        ws + 4999 <= lo.low AS complete, CAST(lo.lagging AS INTEGER) AS lagging_partition
 FROM w, lo
 """
+
+COMPLETE_SLIDING_WINDOWS_SQL = f"""
+WITH {TIMED_RECORDS},
+p AS (SELECT partition, max(ts_ms) AS progress FROM timed GROUP BY partition),
+lo AS (SELECT partition AS lagging, progress AS low FROM p ORDER BY progress, partition LIMIT 1),
+w AS (SELECT key, (ts_ms // 2000 - i) * 2000 AS ws, sum(value)::BIGINT AS total
+      FROM timed, (SELECT unnest(range(3)) AS i) GROUP BY 1, 2)
+SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 6000) AS window_end, total,
+       ws + 5999 <= lo.low AS complete, CAST(lo.lagging AS INTEGER) AS lagging_partition
+FROM w, lo
+"""
+
+_SEEN_BEFORE = f"""{TIMED_RECORDS},
+m AS (SELECT *, (ts_ms // 5000) * 5000 AS ws,
+        max(ts_ms) OVER (ORDER BY arrival_ts, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM timed)"""
+
+LATE_SIDE_OUTPUT_SQL = f"""
+WITH {_SEEN_BEFORE}
+SELECT partition, "offset", arrival_ts, epoch_ms(ts_ms) AS ts, key, value, epoch_ms(ws) AS window_start
+FROM m WHERE ws + 4999 <= seen
+"""
+
+LATE_BY_DELAY_SQL = f"""
+WITH {_SEEN_BEFORE},
+d(delay_s) AS (VALUES (0), (2), (5), (10), (30), (60), (600), (3600), (86400)),
+f AS (SELECT delay_s, key, ws, value, coalesce(ws + 4999 <= seen - 1000 * delay_s, false) AS late FROM m, d)
+SELECT delay_s, count(*) AS records, count(*) FILTER (late) AS late_records,
+       coalesce(sum(value) FILTER (late), 0)::BIGINT AS late_total,
+       count(DISTINCT (key, ws)) FILTER (late) AS short_windows
+FROM f GROUP BY delay_s
+"""
+
+# -- reports ----------------------------------------------------------------
+
+REJECTED_ACTIVITY_LINES_SQL = f"""
+WITH {ACTIVITY_RECORDS}
+SELECT DISTINCT l.partition, l."offset", l.kafka_ts, l.value
+FROM activity_lines l ANTI JOIN act a ON l.partition = a.partition AND l."offset" = a."offset"
+WHERE l.value IS NOT NULL
+"""
+
+REJECTED_VALUE_LINES_SQL = f"""
+WITH {TIMED_RECORDS}, {PAIR_RECORDS}, nums AS (SELECT seq FROM number_lines WHERE {_int('line')} IS NOT NULL)
+SELECT DISTINCT 'timed_lines' AS feed, l.partition, l."offset" AS position, l.arrival_ts, l.line
+FROM timed_lines l ANTI JOIN timed t ON l.partition = t.partition AND l."offset" = t."offset"
+WHERE l.line IS NOT NULL
+UNION ALL
+SELECT 'pair_lines', NULL, l.seq, l.arrival_ts, l.line FROM pair_lines l ANTI JOIN pairs p ON l.seq = p.seq
+UNION ALL
+SELECT 'number_lines', NULL, l.seq, l.arrival_ts, l.line FROM number_lines l ANTI JOIN nums n ON l.seq = n.seq
+"""
+
+
+def _balance(topic: str, text: str, valid: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, l.partition, count(*) AS landed, count(*) - count(DISTINCT l."offset") AS repeated,
+  count(DISTINCT l."offset") FILTER (l.{text} IS NULL) AS null_values,
+  count(DISTINCT l."offset") FILTER (l.{text} IS NOT NULL AND v."offset" IS NULL) AS rejected,
+  count(DISTINCT v."offset") AS valid,
+  max(l."offset") - min(l."offset") + 1 - count(DISTINCT l."offset") AS missing_offsets
+FROM {topic} l LEFT JOIN {valid} v ON l.partition = v.partition AND l."offset" = v."offset"
+GROUP BY l.partition"""
+
+
+TOPIC_BALANCE_SQL = f"WITH {GEO_RECORDS}, {ACTIVITY_RECORDS}, {TIMED_RECORDS}" + " UNION ALL ".join(
+    [
+        _balance("geo_activity_lines", "value", "geo"),
+        _balance("activity_lines", "value", "act"),
+        _balance("timed_lines", "line", "timed"),
+    ]
+)
+
+COUNTS_BY_NAME_SQL = f"""
+WITH {ACTIVITY_RECORDS}, {LATEST_NAMES}
+SELECT CASE WHEN n.aid IS NULL THEN '' ELSE n.name END AS activity_name, a.event_type, count(*) AS count
+FROM act a LEFT JOIN names n ON a.aid = n.aid GROUP BY 1, 2
+"""
+
+_MOMENT = (
+    f"CASE WHEN regexp_full_match({_trim('time')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    f"THEN TRY_CAST({_trim('time')} AS TIMESTAMP) END"
+)
+
+DAILY_ACTIVITY_SQL = f"""
+WITH {GEO_RECORDS}, {ACTIVITY_RECORDS}, {LATEST_NAMES},
+r AS (SELECT uid, aid, event_type, CAST({_MOMENT} AS DATE) AS day FROM geo
+      UNION ALL SELECT uid, aid, event_type, CAST({_MOMENT} AS DATE) FROM act),
+f AS (SELECT *, min(day) OVER (PARTITION BY uid, aid, event_type) AS first FROM r)
+SELECT f.day, f.aid, f.event_type, CASE WHEN n.aid IS NULL THEN '' ELSE n.name END AS activity_name,
+       count(*) AS events, count(DISTINCT uid) AS users, count(DISTINCT uid) FILTER (day = first) AS new_users
+FROM f LEFT JOIN names n ON f.aid = n.aid GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_LEADERS_SQL = f"""
+WITH {GEO_RECORDS},
+c AS (SELECT date_trunc('hour', {_MOMENT}) AS hour, event_type, aid, count(*) AS events FROM geo GROUP BY 1, 2, 3)
+SELECT hour, event_type, aid, events, CAST(rank() OVER (PARTITION BY hour, event_type ORDER BY events DESC) AS INTEGER) AS rank
+FROM c WHERE hour IS NOT NULL QUALIFY rank <= 10
+"""
+
+UNANSWERED_POINTS_SQL = f"""
+WITH {GEO_RECORDS},
+p AS (SELECT lng, lat, count(*) AS records FROM geo GROUP BY 1, 2),
+r AS (SELECT lng, lat, status, row_number() OVER (PARTITION BY lng, lat ORDER BY fetched_at DESC, request_id DESC) AS newest,
+        coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT'
+          AND json_type(body, '$.regeocode') = 'OBJECT'
+          AND json_array_length(json_keys(json_extract(body, '$.regeocode'))) > 0 END, false) AS answer
+      FROM geo_responses),
+a AS (SELECT lng, lat, count(*) AS attempts, bool_or(answer) AS answered, max(status) FILTER (newest = 1) AS last_status
+      FROM r GROUP BY 1, 2)
+SELECT p.lng, p.lat, p.records, coalesce(a.attempts, 0) AS attempts, a.last_status
+FROM p LEFT JOIN a ON p.lng = a.lng AND p.lat = a.lat WHERE NOT coalesce(a.answered, false)
+"""

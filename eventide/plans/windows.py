@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,16 +88,36 @@ def closed_windows(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataF
 def late_records(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
     """Every record in arrival order, flagged late when its window had fired."""
     t = inputs.timed_values(spark, tables, "arrival_ts", "ts_ms", "ts")
-    width = width_for(inputs.table(spark, tables, "timed_lines"), F.unix_micros("arrival_ts"))
-    flagged = lateness.flag_late(t, ("arrival_ts", "partition", "offset"), 5000, delay_ms, bucket_us=width)
-    return flagged.select(
-        "partition", "offset", "ts", lateness.ms_timestamp(F.col("_ws")).alias("window_start"), "late"
-    )
+    return _flagged(spark, tables, t, delay_ms).select("partition", "offset", "ts", "window_start", "late")
+
+
+def _flagged(spark: SparkSession, tables: str, records: DataFrame, delay_ms: int) -> DataFrame:
+    flagged = lateness.flag_late(records, size_ms=5000, delay_ms=delay_ms, bucket_us=_arrival_width(spark, tables))
+    return flagged.withColumn("window_start", lateness.ms_timestamp(F.col("_ws")))
+
+
+def _arrival_width(spark: SparkSession, tables: str) -> int:
+    return width_for(inputs.table(spark, tables, "timed_lines"), F.unix_micros("arrival_ts"))
 
 
 def late_side_output(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
-    """Only the records the audit marks late: the side output of the lateness audit."""
-    return late_records(spark, tables, delay_ms).where(F.col("late")).drop("late")
+    """Only the records the audit marks late, complete enough to be processed again."""
+    late = _flagged(spark, tables, inputs.timed_values(spark, tables), delay_ms).where("late")
+    return late.select("partition", "offset", "arrival_ts", "ts", "key", "value", "window_start")
+
+
+def late_by_delay(
+    spark: SparkSession, tables: str, delays_s: Sequence[int] = (0, 2, 5, 10, 30, 60, 600, 3600, 86400)
+) -> DataFrame:
+    """For each watermark delay, how many records come too late and how many window totals are short."""
+    t = inputs.timed_values(spark, tables, "arrival_ts", "ts_ms", "key", "value")
+    return lateness.late_by_delay(t, ["key"], delays_s, bucket_us=_arrival_width(spark, tables))
+
+
+def complete_sliding_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per key, 6-second totals every 2 seconds, marked complete across source partitions."""
+    t = inputs.timed_values(spark, tables, "key", "ts_ms", "value")
+    return lateness.window_completeness(t, ["key"], 6000, "partition", slide_ms=2000)
 
 
 def complete_windows(spark: SparkSession, tables: str) -> DataFrame:

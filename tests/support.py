@@ -6,6 +6,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -26,6 +27,8 @@ def _cell(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import activity, delivery, ingest, keyed, text, windows
+from eventide.plans import activity, delivery, ingest, keyed, reports, text, windows
 from eventide.plans import reference_sql as sql
 from tests.support import diff, duck, spark_rows, sql_rows
 
@@ -53,6 +53,16 @@ CASES = {
     "closed_windows": (windows.closed_windows, sql.CLOSED_WINDOWS_SQL),
     "late_records": (windows.late_records, sql.LATE_RECORDS_SQL),
     "complete_windows": (windows.complete_windows, sql.COMPLETE_WINDOWS_SQL),
+    "counts_by_name": (reports.counts_by_name, sql.COUNTS_BY_NAME_SQL),
+    "daily_activity": (reports.daily_activity, sql.DAILY_ACTIVITY_SQL),
+    "hourly_leaders": (reports.hourly_leaders, sql.HOURLY_LEADERS_SQL),
+    "unanswered_points": (reports.unanswered_points, sql.UNANSWERED_POINTS_SQL),
+    "topic_balance": (reports.topic_balance, sql.TOPIC_BALANCE_SQL),
+    "rejected_activity_lines": (ingest.rejected_activity_lines, sql.REJECTED_ACTIVITY_LINES_SQL),
+    "rejected_value_lines": (ingest.rejected_value_lines, sql.REJECTED_VALUE_LINES_SQL),
+    "late_records_written": (delivery.late_records_written, sql.LATE_SIDE_OUTPUT_SQL),
+    "late_by_delay": (windows.late_by_delay, sql.LATE_BY_DELAY_SQL),
+    "complete_sliding_windows": (windows.complete_sliding_windows, sql.COMPLETE_SLIDING_WINDOWS_SQL),
 }
 
 
@@ -76,4 +86,4 @@ def test_late_side_output_holds_exactly_the_late_records(spark, sf001):
     late = windows.late_side_output(spark, sf001)
     audit = windows.late_records(spark, sf001)
     assert late.count() == audit.where("late").count() > 0
-    assert late.columns == ["partition", "offset", "ts", "window_start"]
+    assert late.columns == ["partition", "offset", "arrival_ts", "ts", "key", "value", "window_start"]
