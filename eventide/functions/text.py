@@ -94,7 +94,8 @@ def split_tokens(c: Column | str, sep: str = ",") -> Column:
     """
     c = _col(c)
     pattern = _literal_pattern(sep)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    # The regex is quadratic in long runs of separators; one character needs none.
+    stripped = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -8,7 +8,6 @@ source name as a column through partition discovery.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str, partition_columns: dict[str, str] | None = None) -> DataFrame:
@@ -42,8 +41,3 @@ def stream_lines(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path).withColumnRenamed("value", "line")
-
-
-def with_file_name(df: DataFrame, out: str = "file") -> DataFrame:
-    """Add the path of the file each row was read from."""
-    return df.withColumn(out, F.col("_metadata.file_path"))

@@ -16,11 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stamp_arrival(df: DataFrame, out: str = "arrival_ts") -> DataFrame:
-    """Stamp each row with its processing time (one value per micro-batch)."""
-    return df.withColumn(out, F.current_timestamp())
-
-
 def windowed_totals_stream(
     df: DataFrame,
     keys: Sequence[str],

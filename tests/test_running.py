@@ -160,3 +160,12 @@ def test_width_for_aims_at_target_rows(spark):
     assert width_for(df, F.col("seq"), target_rows=1 << 20) >= 10_000
     empty = spark.createDataFrame([], "seq bigint")
     assert width_for(empty, F.col("seq")) == 1
+
+
+def test_key_by_places_each_key_in_one_partition_and_keeps_the_rows(spark):
+    df = spark.createDataFrame(make_rows(), "seq bigint, key string, value int").repartition(7)
+    placed = keyed.key_by(df, ["key"], 5)
+    where = placed.select("key", F.spark_partition_id().alias("at")).distinct().collect()
+    assert len(where) == len({r["key"] for r in where}) > 5
+    assert len({r["at"] for r in where}) > 1
+    assert sorted(r["seq"] for r in placed.collect()) == sorted(r["seq"] for r in df.collect())
