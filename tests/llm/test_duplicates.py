@@ -7,13 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventide.llm import near_duplicates as near
 from eventide.llm.components import components
-from eventide.llm.line_chunks import chunk_ends, without_repeated_chunks
+from eventide.llm.line_chunks import without_repeated_chunks
 from eventide.llm.repeats import without_repeats
 from eventide.llm.suffixes import suffix_array
 
@@ -75,23 +74,27 @@ def test_repeated_strings_are_removed_byte_by_byte(made_documents, made_texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-def test_chunks_that_an_earlier_document_has_are_removed(spark, made_texts):
-    passage = "".join(f"shared line {i}\n" for i in range(40))
-    texts = [f"intro {i}\nmore {i}\n{passage}end {i}\nlast {i}" for i in range(5)]
-    texts += ["single line", "single line", *(t for t in made_texts if t)]
+def test_passages_that_stand_earlier_are_removed_whole(spark, made_texts):
+    # Invented lines: passages of 2 to 40 lines in other surroundings each time.
+    texts = []
+    for size in (2, 3, 4, 5, 6, 40):
+        passage = "".join(f"shared line {i} of {size}\n" for i in range(size))
+        texts += [f"intro {i} {size}\nmore {i} {size}\n{passage}end {i} {size}\nlast {i} {size}" for i in range(3)]
+        texts += [f"only {size}\n{passage}".rstrip("\n"), passage + f"rest {size}"]
+    texts += ["shared line 1 of 40\nshared line 2 of 40\nshared line 1 of 6\nshared line 2 of 6", "a\nb\na\nb\nc", "x\nx\nx"]
+    texts += ["single line", "single line", "single line\nnew", *(t for t in made_texts if t)]
     seen, expected = set(), []
     for text in texts:
-        lines, kept, first = text.split("\n"), [], 0
-        hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
-        own = set()
-        for end in chunk_ends(hashes, 2, 3).tolist():
-            chunk, first = tuple(lines[first : end + 1]), end + 1
-            if len(chunk) == 1 or chunk not in seen | own:
-                kept += chunk
-            own.add(chunk)
-        seen |= own
-        expected.append(kept)
+        lines = text.split("\n")
+        cut = np.zeros(len(lines), bool)
+        for i in range(len(lines) - 1):
+            for size in range(2, min(6, len(lines) - i) + 1):
+                passage = tuple(lines[i : i + size])
+                cut[i : i + size] |= passage in seen
+                seen.add(passage)
+        runs = (np.diff(cut.astype(int), prepend=0) == 1).sum()
+        expected.append((runs, "\n".join(line for line, gone in zip(lines, cut, strict=True) if not gone)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
-    assert [found[i].text.rstrip("\n") for i in range(len(texts))] == ["\n".join(kept).rstrip("\n") for kept in expected]
-    assert all(found[i].n_spans > 0 and f"intro {i}\n" in found[i].text for i in range(1, 5))
+    assert [(found[i].n_spans, found[i].text.rstrip("\n")) for i in range(len(texts))] == [(n, t.rstrip("\n")) for n, t in expected]
+    assert found[1].text == "intro 1 2\nmore 1 2\nend 1 2\nlast 1 2"
