@@ -82,9 +82,14 @@ class HiddenMarkov:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Baum-Welch counts of starts, moves and emissions, in one flat array that adds up over sequences."""
+        return self.expectation(symbols, lengths)[1]
+
+    def expectation(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[float, np.ndarray]:
+        """Log10 probability of all sequences together, and their expected counts."""
         states, ratios = len(self.start), (self.emits / self.typical).T
         seen, steps, owner, place, where = self._segments(symbols, lengths)
-        _, before, after, ahead = self._chained(ratios, seen, steps, owner, place, len(lengths))
+        logs, before, after, ahead = self._chained(ratios, seen, steps, owner, place, len(lengths))
+        likelihood = float(logs.sum() + np.log10(self.typical)[symbols].sum())
         starts = self.start * ahead
         forward = np.empty((SEGMENT + 1, len(steps), states))
         forward[0] = before
@@ -104,4 +109,4 @@ class HiddenMarkov:
                 new = later @ self.moves.T
                 after[:a] = new / new.sum(axis=1, keepdims=True)
         emits = [np.bincount(symbols, w, self.emits.shape[1]) for w in weights]
-        return np.concatenate([(starts / starts.sum(axis=1, keepdims=True)).sum(axis=0), (moves * self.moves).ravel(), *emits])
+        return likelihood, np.concatenate([(starts / starts.sum(axis=1, keepdims=True)).sum(axis=0), (moves * self.moves).ravel(), *emits])

@@ -19,8 +19,8 @@ from eventide.session import read_table
 CLASSES, ENDING, STATES = 1024, 3, 6
 #: Words with at least this share of all tokens are looked up in memory. There are at most 100,000 of them.
 FREQUENT = 1e-5
-#: Documents, and passes over them, from which the states start. The final estimate takes all training documents.
-FIRST_DOCUMENTS, FIRST_PASSES = 2_000, 8
+#: The states are trained until a pass gains less than this in log10 probability per token.
+SETTLED = 1e-6
 
 
 def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,22 +44,46 @@ def _counted_words(texts: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
 
-def _trained(model: HiddenMarkov, texts: DataFrame) -> HiddenMarkov:
-    """One Baum-Welch step. Each partition sends its summed counts, whose number doesn't depend on the texts."""
+def _encoded(texts: DataFrame) -> DataFrame:
+    """The classes of the words of many texts in a row, and the texts' lengths, as bytes."""
 
-    def expect(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
+    def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in text_batches(frames):
             _, classes, lengths = _sequences(rows["text"].tolist())
-            total = total + model.expected_counts(classes, lengths)
-        if not isinstance(total, int):
-            yield pd.DataFrame({"counts": [total.tolist()]})
+            yield pd.DataFrame({"classes": [classes.astype(np.uint16).tobytes()], "lengths": [lengths.astype(np.int64).tobytes()]})
+
+    return texts.select("text").mapInPandas(encode, "classes binary, lengths binary")
+
+
+def _trained(model: HiddenMarkov, encoded: DataFrame) -> tuple[HiddenMarkov, float]:
+    """One Baum-Welch step, and the log10 probability of all texts before it.
 
-    parts = texts.select("text").mapInPandas(expect, "counts array<double>").select(F.posexplode("counts"))
-    counts = np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1))
+    Each partition sends its summed counts, whose number doesn't depend on the texts.
+    """
+
+    def expect(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        likelihood, total = 0.0, np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1))
+        for frame in frames:
+            for classes, lengths in frame.itertuples(index=False):
+                own, counts = model.expectation(np.frombuffer(classes, np.uint16).astype(np.int64), np.frombuffer(lengths, np.int64))
+                likelihood, total = likelihood + own, total + counts
+        yield pd.DataFrame({"counts": [[*total.tolist(), likelihood]]})
+
+    parts = encoded.mapInPandas(expect, "counts array<double>").select(F.posexplode("counts"))
+    counts = np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1) + 1)
     for row in parts.groupBy("pos").agg(F.sum("col").alias("n")).collect():
         counts[row["pos"]] = row["n"]
-    return HiddenMarkov.from_counts(counts, STATES, CLASSES + 1)
+    return HiddenMarkov.from_counts(counts[:-1], STATES, CLASSES + 1), float(counts[-1])
+
+
+def _settled(encoded: DataFrame, tokens: int) -> HiddenMarkov:
+    """States trained on all texts, in every pass, until the texts' probability no longer grows."""
+    states, before = _trained(HiddenMarkov.random(STATES, CLASSES + 1), encoded)
+    while True:
+        states, now = _trained(states, encoded)
+        if now - before <= SETTLED * tokens:
+            return states
+        before = now
 
 
 @dataclass
@@ -88,12 +112,7 @@ class TextModel:
             masses[row["class"]] += row["n"] + 0.5 * row["words"]
         masses[CLASSES] = n_texts + 0.5
 
-        states = HiddenMarkov.random(STATES, CLASSES + 1)
-        some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(FIRST_DOCUMENTS)
-        some = stored(docs.join(F.broadcast(some.distinct()), "doc_id", "left_semi").select("text").repartition(8), "first-texts")
-        for _ in range(FIRST_PASSES):
-            states = _trained(states, some)
-        states = _trained(states, docs)
+        states = _settled(stored(_encoded(docs), "word-classes"), tokens)
         logs = np.log10(states.typical) - np.log10(masses)
         return cls(words, top["word"].to_numpy(), np.log10(top["n"].to_numpy() + 0.5), n_texts, tokens, distinct + (n_texts > 0), logs, states)
 

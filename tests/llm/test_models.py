@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import contamination, without_contaminated
 from eventide.llm.hidden_markov import HiddenMarkov
-from eventide.llm.language_model import TextModel
+from eventide.llm.language_model import CLASSES, SETTLED, STATES, TextModel, _sequences
 from eventide.llm.languages import LanguageModel, with_languages
 from eventide.llm.neighbours import nearest
 from eventide.llm.toxicity import ToxicityModel
@@ -60,6 +60,19 @@ def test_text_probabilities(made_documents, made_texts, odd_documents, no_docume
     assert TextModel.fit(no_documents).score(odd_documents, ["doc_id"]).where("score <= 0").count() == 5
 
 
+def test_a_rare_language_among_many_copies_forms_states(spark):
+    # Invented languages: the second has one text in a hundred, after 2,500 copies of the first one's.
+    random.seed(6)
+    common, rare = ["ka", "to", "mi"], ["sch", "ung", "erz"]
+    texts = [" ".join(random.choices(common, k=12))] * 2_500 + [" ".join(random.choices(rare, k=12)) for _ in range(25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    states = TextModel.fit(docs).states
+    _, classes, lengths = _sequences(texts)
+    again = HiddenMarkov.from_counts(states.expected_counts(classes, lengths), STATES, CLASSES + 1)
+    gain = again.expectation(classes, lengths)[0] - states.expectation(classes, lengths)[0]
+    assert abs(gain) <= 2 * SETTLED * len(classes)
+
+
 def test_languages_of_held_out_texts(spark, odd_documents, no_documents):
     # Invented languages: each has syllables of its own.
     random.seed(2)
