@@ -9,6 +9,8 @@ source takes them by modification time).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,10 +19,11 @@ from eventide.functions.render import tuple_line
 from eventide.functions.text import split_tokens
 from eventide.operators import enrich
 from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_key_values, parse_timed_values
-from eventide.sinks.tables import ParquetTable
+from eventide.sinks.tables import LoggedTable
 from eventide.sources.files import stream_lines
 from eventide.streaming import stateful
-from eventide.streaming.batches import LateDropWindows, live_activity_counts
+from eventide.streaming.batches import COARSE_KEY, LateDropWindows, LiveTotals, live_activity_counts
+from eventide.streaming.offsets import each_record_once
 
 TOPIC_SCHEMA = "offset bigint, partition int, kafka_ts timestamp, value string"
 TIMED_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, line string"
@@ -122,45 +125,51 @@ def count_window_lines(spark: SparkSession, src: str, out: str, checkpoint: str,
     _finish(q)
 
 
-def drop_copies(records: DataFrame) -> DataFrame:
-    """Each landed record once, in whatever order topic partitions and their copies land.
+def consume_topic(
+    spark: SparkSession,
+    records: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    state: str,
+    checkpoint: str,
+) -> None:
+    """Pass every topic record that is there now to ``handle``, each (partition, offset) once.
 
-    The state store keeps the (partition, offset) pairs seen, without a time limit: a limit would also drop records that
-    land late for the first time. A live Kafka source reads each offset once and doesn't need this.
+    ``records`` is a stream from ``landed_topic_stream`` or a message broker.  The first run starts at the earliest
+    record; the next one goes on where the last one stopped.  Records may land in any order and more than once.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    once = each_record_once(spark, handle, f"{state}/offsets")
+    q = records.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _finish(q)
 
 
-def geo_records_stream(spark: SparkSession, src: str, max_files: int | None = None, copies: bool = True) -> DataFrame:
-    """Landed geo activity files as parsed records, each (partition, offset) once if the files may hold `copies`."""
-    recs = parse_activity(_landed(spark, src, TOPIC_SCHEMA, max_files), geo=True, dedupe=False).valid
-    return drop_copies(recs) if copies else recs
+def landed_topic_stream(spark: SparkSession, src: str, max_files: int | None = None, schema: str = TOPIC_SCHEMA) -> DataFrame:
+    """A watched folder of landed topic records."""
+    return _landed(spark, src, schema, max_files)
 
 
-def live_totals(spark: SparkSession, src: str, table: ParquetTable, checkpoint: str, max_files: int | None = 1) -> None:
-    """Totals per (aid, event_type), kept current in ``table`` as records arrive.
+def topic_table(spark: SparkSession, records: DataFrame, out: str, state: str, checkpoint: str) -> None:
+    """Copy a topic's records into a table, one folder per batch (rewritten on replay), without tombstones."""
 
-    The aggregate's state is Spark's checkpointed state store; each batch
-    emits the totals of the keys it changed (``update`` mode), which are
-    upserted as the table version named after the batch.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(F.col("value").isNotNull()).select("partition", "offset", "kafka_ts", "value")
+        kept.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    consume_topic(spark, records, write, state, checkpoint)
+
+
+def live_totals(
+    spark: SparkSession, src: str, table: LoggedTable, state: str, checkpoint: str, max_files: int | None = 1
+) -> None:
+    """Totals per (aid, event_type), kept current in ``table`` as geo activity records arrive.
+
+    Each batch upserts the totals of the keys in it, as the table version named after the batch.
     """
-    counts = (
-        geo_records_stream(spark, src, max_files)
-        .groupBy("aid", "event_type")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    totals = LiveTotals(spark, f"{state}/totals", COARSE_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, version=batch_id + 1)
+        table.upsert(totals.add(parse_activity(batch, geo=True).valid, batch_id), version=batch_id + 1)
 
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(q)
+    consume_topic(spark, landed_topic_stream(spark, src, max_files), write, state, checkpoint)
 
 
 def event_windows_dropping_late(
@@ -171,11 +180,9 @@ def event_windows_dropping_late(
     Returns the batch function, whose ``flush()`` emits the windows left open
     when the input has ended.
     """
-    recs = parse_timed_values(_landed(spark, src, TIMED_SCHEMA, max_files), dedupe=False).valid
-    recs = drop_copies(recs)
     fn = LateDropWindows(spark, state, out, 5000, delay_ms)
-    q = recs.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _finish(q)
+    records = landed_topic_stream(spark, src, max_files, TIMED_SCHEMA)
+    consume_topic(spark, records, lambda batch, i: fn(parse_timed_values(batch).valid, i), state, checkpoint)
     return fn
 
 
@@ -183,7 +190,7 @@ def live_counts_two_stores(
     spark: SparkSession,
     src: str,
     boxes: DataFrame,
-    table: ParquetTable,
+    table: LoggedTable,
     write_hash,
     state: str,
     checkpoint: str,
@@ -191,14 +198,15 @@ def live_counts_two_stores(
 ) -> None:
     """One read of landed geo lines feeding the count table and the province hash.
 
-    Records get their province from the boxes ('' on a miss) through a
-    stream-static join on grid cells.
+    Records get their province from the boxes ('' on a miss) through a join on grid cells.
     """
-    recs = geo_records_stream(spark, src, max_files).select("aid", "event_type", "lng", "lat")
-    located = enrich.locate(recs, boxes, default="").select("aid", "event_type", "province")
-    fn = live_activity_counts(spark, state, table, write_hash)
-    q = located.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _finish(q)
+    count = live_activity_counts(spark, state, table, write_hash)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        recs = parse_activity(batch, geo=True, columns=["aid", "event_type", "lng", "lat"]).valid
+        count(enrich.locate(recs, boxes, default="").select("aid", "event_type", "province"), batch_id)
+
+    consume_topic(spark, landed_topic_stream(spark, src, max_files), write, state, checkpoint)
 
 
 def enriched_activity(
@@ -206,6 +214,7 @@ def enriched_activity(
     src: str,
     out: str,
     quarantine: str,
+    state: str,
     checkpoint: str,
     dim: DataFrame | None = None,
     boxes: DataFrame | None = None,
@@ -222,8 +231,6 @@ def enriched_activity(
     without a restart.
     """
     geo = boxes is not None
-    raw = drop_copies(_landed(spark, src, TOPIC_SCHEMA, max_files))
-
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_activity(batch, geo=geo)
         recs = parsed.valid.select(*ACTIVITY_COLUMNS)
@@ -234,8 +241,7 @@ def enriched_activity(
         recs.select(*ACTIVITY_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         parsed.rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    q = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _finish(q)
+    consume_topic(spark, landed_topic_stream(spark, src, max_files), write, state, checkpoint)
 
 
 def processing_sessions(

@@ -13,7 +13,7 @@ from eventide.functions.render import tuple_line
 from eventide.session import scratch_path
 from eventide.sinks.files import read_csv, write_csv, write_text
 from eventide.sinks.kv import hash_entries, write_hash
-from eventide.sinks.tables import ParquetTable, merge_rows, merge_statement
+from eventide.sinks.tables import LoggedTable, merge_statement
 from eventide.sources.files import read_lines
 from tests.support import collect_set
 
@@ -48,25 +48,36 @@ def store_rows(spark):
     ).withColumn("updated_at", F.to_timestamp("updated_at"))
 
 
-def test_merge_replaces_counted_keys_only(spark):
-    updates = spark.createDataFrame([("A1", 1, 9), ("A3", 2, 4), ("a1", 1, 2)], "aid string, event_type int, count bigint")
-    merged = merge_rows(store_rows(spark), updates, ["aid", "event_type"])
-    got = {(r["aid"], r["event_type"]): r["count"] for r in merged.collect()}
-    assert got == {("A1", 1): 9, ("A2", 1): 7, ("zz", 3): 1, ("A3", 2): 4, ("a1", 1): 2}
-    untouched = merged.where("aid = 'A2'").first()["updated_at"]
-    assert str(untouched).startswith("2026-03-01")
+UPDATES = "aid string, event_type int, count bigint"
 
 
-def test_parquet_table_upsert_replay_is_idempotent(spark):
-    table = ParquetTable(spark, scratch_path(spark, "table"), ["aid", "event_type"])
+def test_upsert_replaces_counted_keys_only_and_writes_nothing_else(spark):
+    table = LoggedTable(spark, scratch_path(spark, "table"), ["aid", "event_type"], merge_every=3)
     table.initialize(store_rows(spark))
-    updates = spark.createDataFrame([("A1", 1, 9), ("A3", 2, 4)], "aid string, event_type int, count bigint")
-    table.upsert(updates, version=1)
-    first = collect_set(table.read().drop("updated_at"))
-    table.upsert(updates, version=1)
-    assert collect_set(table.read().drop("updated_at")) == first
-    table.upsert(updates, version=2)
-    assert collect_set(table.read().drop("updated_at")) == first
+    expected = {("A1", 1): 5, ("A2", 1): 7, ("zz", 3): 1}
+    # Keys are exact: a1 is another key than A1, and so is a missing one.
+    batches = [[("A1", 1, 9), ("A3", 2, 4), ("a1", 1, 2)], [("A3", 2, 6)], [(None, 1, 3)], [], [("A1", 1, 1), (None, 1, 8)]]
+    for version, rows in enumerate(batches, 1):
+        updates = spark.createDataFrame(rows, UPDATES)
+        expected |= {(aid, event_type): n for aid, event_type, n in rows}
+        for _ in range(2):
+            table.upsert(updates, version)
+            assert {(r["aid"], r["event_type"]): r["count"] for r in table.read().collect()} == expected
+            assert collect_set(table.changed(version).drop("updated_at")) == collect_set(updates)
+    assert str(table.read().where("aid = 'A2'").first()["updated_at"]).startswith("2026-03-01")
+    keys = spark.createDataFrame([("zz", 3), (None, 1), ("no", 1)], "aid string, event_type int")
+    assert {r["aid"]: r["count"] for r in table.lookup(keys).collect()} == {"zz": 1, None: 8}
+    assert {r["aid"]: r["count"] for r in table.lookup(keys, before=4).collect()} == {"zz": 1, None: 3}
+
+
+def test_table_that_starts_empty_is_kept(spark):
+    for _ in range(2):
+        table = LoggedTable(spark, scratch_path(spark, "empty"), ["aid"])
+        table.start("aid string, count bigint")
+        assert table.read().count() == 0
+        table.upsert(spark.createDataFrame([("A", 1)], "aid string, count int"), 1)
+        table.start("aid string, count bigint")
+        assert collect_set(table.read()) == {("A", 1): 1}
 
 
 def test_hash_entries_format(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -13,8 +14,9 @@ from eventide.operators.prefix import seq_bucket
 from eventide.operators.ingest import parse_key_values
 from eventide.plans import activity, streams
 from eventide.session import read_table, scratch_path
-from eventide.sinks.tables import ParquetTable
+from eventide.sinks.tables import LoggedTable
 from eventide.streaming.batches import LateDropWindows
+from eventide.streaming.offsets import ConsumedOffsets
 from tests.support import collect_set
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -101,11 +103,12 @@ def test_enriched_activity_stream_equals_batch(spark, sf001):
     dim = read_table(spark, sf001, "activity_dim")
     for i, cond in enumerate([ts <= mid, ts > mid]):
         raw.where(cond).write.parquet(f"{base}/src/c{i:04d}")
-        streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/ck", dim=dim)
+        streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/state", f"{base}/ck", dim=dim)
     got = spark.read.parquet(f"{base}/out").drop("batch")
     assert collect_set(got) == collect_set(activity.named_activity(spark, sf001))
-    bad = spark.read.parquet(f"{base}/bad").select("partition", "offset").distinct().count()
-    assert bad > 0
+    bad = spark.read.parquet(f"{base}/bad").count()
+    lines = raw.where("value IS NOT NULL").select("partition", "offset").distinct().count()
+    assert bad > 0 and got.count() + bad == lines
 
 
 def test_native_windowed_totals_emit_closed_windows_once(spark):
@@ -155,7 +158,7 @@ def test_enriched_geo_stream_equals_batch(spark, sf001):
     base = scratch_path(spark, "enrich-geo-test")
     read_table(spark, sf001, "geo_activity_lines").write.parquet(f"{base}/src/c0000")
     boxes = read_table(spark, sf001, "province_boxes")
-    streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/ck", boxes=boxes)
+    streams.enriched_activity(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/bad", f"{base}/state", f"{base}/ck", boxes=boxes)
     got = spark.read.parquet(f"{base}/out").drop("batch")
     assert collect_set(got) == collect_set(activity.located_activity(spark, sf001))
 
@@ -163,10 +166,41 @@ def test_enriched_geo_stream_equals_batch(spark, sf001):
 def test_live_totals_when_topic_partitions_land_one_after_another(spark, sf001):
     landed = read_table(spark, sf001, "geo_activity_lines")
     base = scratch_path(spark, "partition-order-test")
-    table = ParquetTable(spark, f"{base}/table", ["aid", "event_type"])
+    table = LoggedTable(spark, f"{base}/table", ["aid", "event_type"])
     table.initialize(spark.createDataFrame([], "aid string, event_type int, count bigint"))
     # The first partition lands again at the end, as after a restart of the consumer.
     for i, partition in enumerate([4, 0, 5, 1, 3, 2, 4]):
         landed.where(F.col("partition") == partition).coalesce(1).write.parquet(f"{base}/src/c{i:04d}")
-        streams.live_totals(spark, f"{base}/src/c*/part-*", table, f"{base}/ck", None)
+        streams.live_totals(spark, f"{base}/src/c*/part-*", table, f"{base}/state", f"{base}/ck", None)
     assert collect_set(table.read().select("aid", "event_type", "count")) == collect_set(activity.counts(spark, sf001))
+
+
+def test_consumed_offsets_stay_few_ranges_when_records_land_shuffled_and_again(spark):
+    rng = random.Random(5)
+    # Made-up landings: all offsets of two partitions in random order, a fifth of them twice, also within one batch.
+    records = [(p, o, f"{p}-{o}") for p in (0, 3) for o in range(500)]
+    landed = records + rng.sample(records, 200)
+    rng.shuffle(landed)
+    seen = ConsumedOffsets(spark, scratch_path(spark, "offsets"), block=64)
+    found = Counter()
+    for i in range(5):
+        batch = spark.createDataFrame(landed[i * 240 : (i + 1) * 240], "partition int, offset bigint, value string")
+        new = collect_set(seen.new_records(batch, i))
+        seen.save(batch, i)
+        assert collect_set(seen.new_records(batch, i)) == new
+        seen.save(batch, i)
+        found += new
+    assert found == Counter(records)
+    ranges = [(r["partition"], r["block"], len(r["ranges"])) for r in seen.table.read().collect()]
+    assert sorted(ranges) == [(p, b, 1) for p in (0, 3) for b in range(8)]
+
+
+def test_topic_table_resumes_and_balances(spark, sf001):
+    landed = read_table(spark, sf001, "geo_activity_lines")
+    base = scratch_path(spark, "topic-test")
+    for i, rest in enumerate([2, 0, 1, 2]):
+        landed.where(F.pmod(F.floor(F.col("offset") / 7), F.lit(3)) == rest).write.parquet(f"{base}/src/c{i:04d}")
+        records = streams.landed_topic_stream(spark, f"{base}/src/c*/part-*")
+        streams.topic_table(spark, records, f"{base}/out", f"{base}/state", f"{base}/ck")
+    got = spark.read.parquet(f"{base}/out").drop("batch")
+    assert collect_set(got) == collect_set(landed.where("value IS NOT NULL").distinct().select(*got.columns))

@@ -1,41 +1,58 @@
-"""Window semantics on small hand-made traces (times in ms from the epoch)."""
+"""Windows, lateness and completeness on random event logs, against plain loops over the same events."""
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness, windows
 from eventide.operators.prefix import seq_bucket
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+MIDNIGHT = datetime(2026, 5, 17, tzinfo=timezone.utc)
+BASE = int(MIDNIGHT.timestamp()) * 1000
 
 
-def ts(ms: int) -> datetime:
-    return EPOCH + timedelta(milliseconds=ms)
+class Event(NamedTuple):
+    partition: int
+    offset: int
+    arrival_ts: datetime
+    ts_ms: int
+    key: str
+    value: int
 
 
-def keyed_frame(spark, trace, value=1, arrival_in_list_order=False):
-    """``seq, key, value, ts_ms, ts, arrival_ts, partition, offset`` from ``(ms, key[, value])`` items.
+@pytest.fixture(scope="module")
+def log() -> list[Event]:
+    """A made-up log in order of arrival. Some events are minutes late, some fall on the edges of windows."""
+    rng = random.Random(77)
+    events = []
+    for i in range(240):
+        ms = BASE + 700 * i + rng.choice([0, -300, -2_600, -9_000, -61_000])
+        ms -= ms % 2_000 * (rng.random() < 0.3) + (rng.random() < 0.1)
+        events.append(Event(rng.choice([0, 0, 4, 9]), i, MIDNIGHT + timedelta(seconds=i // 2), ms, rng.choice("ppqrs"), rng.randint(-3, 9)))
+    return sorted(events, key=lambda e: (e.arrival_ts, e.partition, e.offset))
 
-    Arrival is the item's time, or one second per item in list order.
-    """
-    rows = []
-    for i, item in enumerate(trace):
-        ms, key = item[0], item[1]
-        v = item[2] if len(item) > 2 else value
-        arrival = ts(i * 1000) if arrival_in_list_order else ts(ms)
-        rows.append((i, key, v, ms, ts(ms), arrival, i % 3, i))
-    return spark.createDataFrame(
-        rows,
-        "seq bigint, key string, value int, ts_ms bigint, ts timestamp, arrival_ts timestamp, partition int, offset bigint",
-    )
+
+@pytest.fixture(scope="module")
+def frame(spark, log):
+    schema = "partition int, offset bigint, arrival_ts timestamp, ts_ms bigint, key string, value int"
+    return spark.createDataFrame(log, schema).repartition(5).withColumn("ts", F.timestamp_millis("ts_ms")).cache()
 
 
-def window_sums(df):
-    return Counter((r["key"], int(r["window_start"].timestamp() * 1000), r["total"]) for r in df.collect())
+def plain_totals(log: list[Event], size: int, slide: int) -> dict[tuple[str, int], int]:
+    """Totals per key and window start, from every window that holds an event."""
+    totals: dict[tuple[str, int], int] = defaultdict(int)
+    for e in log:
+        start = e.ts_ms - e.ts_ms % slide
+        while start > e.ts_ms - size:
+            totals[e.key, start] += e.value
+            start -= slide
+    return dict(totals)
 
 
 def test_count_windows_are_full_groups_in_each_keys_order(spark):
@@ -68,116 +85,60 @@ def test_sessions_with_many_rows_at_the_same_instant(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_count_window_all_golden_and_short_tail(spark):
-    values = [2, 3, 5, 1, 4, 1, 1, 1, 1, 1, 7, 7]
-    df = spark.createDataFrame(list(enumerate(values)), "seq bigint, value int")
-    out = windows.count_windows(df, [], ["seq"], "value", 5, seq_bucket("seq", 3))
-    assert sorted((r["window_index"], r["total"]) for r in out.collect()) == [(0, 15), (1, 5)]
-    four = spark.createDataFrame([(i, "k", 1) for i in range(4)], "seq bigint, key string, value int")
-    assert windows.count_windows(four, ["key"], ["seq"], "value", 5, seq_bucket("seq", 2)).count() == 0
-
-
-def test_event_tumbling_closed_golden(spark):
-    trace = [(1000, "a"), (2000, "a"), (4998, "a"), (4999, "a"), (6999, "a"), (8888, "a"), (9998, "a"),
-             (12000, "a"), (14999, "a"), (15000, "a"), (15001, "b"), (19998, "a"), (19999, "a")]
-    out = lateness.mark_closed(keyed_frame(spark, trace), ["key"], 5000, 0)
-    got = {(r["key"], int(r["window_start"].timestamp() * 1000)): (r["total"], r["closed"]) for r in out.collect()}
-    assert got == {
-        ("a", 0): (4, True), ("a", 5000): (3, True), ("a", 10000): (2, True),
-        ("a", 15000): (3, True), ("b", 15000): (1, True),
-    }
-
-
-def test_late_records_dropped_golden(spark):
-    trace = [(1000, "a"), (2000, "a"), (3000, "b"), (4999, "c"), (4000, "a"), (4444, "a"), (8888, "a"), (9999, "b")]
-    frame = keyed_frame(spark, trace, arrival_in_list_order=True)
-    flagged = lateness.flag_late(frame, ("arrival_ts", "partition", "offset"), 5000, 0, bucket_us=2_000_000)
-    late = sorted(r["ts_ms"] for r in flagged.where("late").collect())
-    assert late == [4000, 4444]
-    kept = flagged.where(~F.col("late")).groupBy("key", "_ws").agg(F.sum("value").alias("t"))
-    assert Counter((r["key"], r["_ws"], r["t"]) for r in kept.collect()) == Counter(
-        {("a", 0, 2): 1, ("b", 0, 1): 1, ("c", 0, 1): 1, ("a", 5000, 1): 1, ("b", 5000, 1): 1}
-    )
-
-
-def test_watermark_delay_golden(spark):
-    trace = [(1000, "a"), (4998, "a"), (4999, "a"), (5000, "a"), (6999, "b"), (8888, "c"), (9999, "d"), (11111, "a"), (15000, "a")]
-    out = lateness.mark_closed(keyed_frame(spark, trace), ["key"], 5000, 2000)
-    got = {(r["key"], int(r["window_start"].timestamp() * 1000)): (r["total"], r["closed"]) for r in out.collect()}
-    assert got == {
-        ("a", 0): (3, True), ("a", 5000): (1, True), ("b", 5000): (1, True), ("c", 5000): (1, True),
-        ("d", 5000): (1, True), ("a", 10000): (1, False), ("a", 15000): (1, False),
-    }
-
-
-def test_window_completeness_golden(spark):
-    trace = [(1000, "a"), (4999, "a"), (4999, "a"), (4999, "a"), (5001, "a"), (5002, "b"), (9999, "a"), (9999, "b"), (9999, "c")]
-    out = lateness.window_completeness(keyed_frame(spark, trace), ["key"], 5000, "partition")
-    got = {(r["key"], int(r["window_start"].timestamp() * 1000)): (r["total"], r["complete"], r["lagging_partition"]) for r in out.collect()}
-    assert got == {
-        ("a", 0): (4, True, 0), ("a", 5000): (2, True, 0), ("b", 5000): (2, True, 0), ("c", 5000): (1, True, 0),
-    }
-
-
-def test_window_completeness_waits_for_the_slowest_partition(spark):
-    # partitions are row index mod 3: p0 reaches 20000, p1 12000, p2 only 6000
-    trace = [(1000, "a"), (12000, "a"), (6000, "a"), (20000, "a")]
-    out = lateness.window_completeness(keyed_frame(spark, trace), ["key"], 5000, "partition")
-    got = {int(r["window_start"].timestamp() * 1000): (r["complete"], r["lagging_partition"]) for r in out.collect()}
-    assert got[0] == (True, 2) and got[5000] == (False, 2) and got[10000] == (False, 2)
-
-
-def test_event_sliding_golden(spark):
-    trace = [(1000, "a"), (1999, "a"), (2222, "b"), (2999, "b"), (4000, "a")]
-    out = windows.time_windows(keyed_frame(spark, trace), ["key"], "ts", "6 seconds", "2 seconds", "value")
-    assert window_sums(out) == Counter({
-        ("a", -4000, 2): 1, ("a", -2000, 2): 1, ("b", -2000, 2): 1, ("a", 0, 3): 1, ("b", 0, 2): 1,
-        ("a", 2000, 1): 1, ("b", 2000, 2): 1, ("a", 4000, 1): 1,
-    })
-
-
-def test_event_session_golden_gap_rule(spark):
-    base = 1575017260000
-    trace = [(base + 1000, "k", 3), (base + 2000, "k", 3), (base + 7000, "k", 1), (base + 12100, "k", 1)]
-    out = windows.sessions(keyed_frame(spark, trace), ["key"], "ts", 5_000_000, "value", bucket_us=3_000_000)
-    got = sorted((int(r["session_start"].timestamp() * 1000) - base, int(r["session_end"].timestamp() * 1000) - base, r["total"]) for r in out.collect())
-    assert got == [(1000, 12000, 7), (12100, 17100, 1)]
-
-
-def test_session_gap_exactly_merges_one_more_splits(spark):
-    trace = [(0, "k"), (5000, "k"), (10001, "k")]
-    out = windows.sessions(keyed_frame(spark, trace), ["key"], "ts", 5_000_000, "value", bucket_us=1_000_000)
-    assert sorted(r["total"] for r in out.collect()) == [1, 2]
-
-
-def test_event_tumbling_edges_fall_in_different_windows(spark):
-    out = windows.time_windows(keyed_frame(spark, [(4999, "a"), (5000, "a")]), ["key"], "ts", "5 seconds", None, "value")
-    assert window_sums(out) == Counter({("a", 0, 1): 1, ("a", 5000, 1): 1})
-
-
-def test_processing_tumbling_golden(spark):
-    keyed = [(0, "a"), (1000, "b"), (5000, "a"), (6000, "a"), (7000, "a"), (10000, "c"), (11000, "c")]
-    out = windows.time_windows(keyed_frame(spark, keyed), ["key"], "arrival_ts", "5 seconds", None, "value")
-    assert window_sums(out) == Counter({("a", 0, 1): 1, ("b", 0, 1): 1, ("a", 5000, 3): 1, ("c", 10000, 2): 1})
-    unkeyed = keyed_frame(spark, [(0, "-", 1), (1000, "-", 2), (2000, "-", 3), (10000, "-", 3)])
-    out = windows.time_windows(unkeyed, [], "arrival_ts", "5 seconds", None, "value")
-    assert sorted((int(r["window_start"].timestamp() * 1000), r["total"]) for r in out.collect()) == [(0, 6), (10000, 3)]
-
-
-def test_processing_sliding_golden(spark):
-    trace = [(0, "a"), (1000, "a"), (14000, "c"), (16000, "c"), (30000, "a"), (31000, "a"), (32000, "c"), (33000, "c")]
-    out = windows.time_windows(keyed_frame(spark, trace), ["key"], "arrival_ts", "10 seconds", "5 seconds", "value")
-    assert window_sums(out) == Counter({
-        ("a", -5000, 2): 1, ("a", 0, 2): 1, ("c", 5000, 1): 1, ("c", 10000, 2): 1, ("c", 15000, 1): 1,
-        ("a", 25000, 2): 1, ("c", 25000, 2): 1, ("a", 30000, 2): 1, ("c", 30000, 2): 1,
-    })
-    unkeyed = keyed_frame(spark, [(0, "-", 1), (1000, "-", 2), (5000, "-", 3)])
-    out = windows.time_windows(unkeyed, [], "arrival_ts", "10 seconds", "5 seconds", "value")
-    assert sorted((int(r["window_start"].timestamp() * 1000), r["total"]) for r in out.collect()) == [(-5000, 3), (0, 6), (5000, 3)]
-
-
-def test_processing_session_golden(spark):
-    trace = [(0, "a"), (10000, "a"), (11000, "a"), (12000, "a")]
-    out = windows.sessions(keyed_frame(spark, trace), ["key"], "arrival_ts", 5_000_000, "value")
-    got = sorted((int(r["session_start"].timestamp() * 1000), r["total"]) for r in out.collect())
-    assert got == [(0, 1), (10000, 3)]
+def test_incomplete_count_windows_are_left_out(spark):
+    numbers = [n * n - 50 for n in range(14)]
+    df = spark.createDataFrame(list(enumerate(numbers, 900)), "seq bigint, value int")
+    found = windows.count_windows(df, [], ["seq"], "value", 6, seq_bucket("seq", 4)).collect()
+    assert {r["window_index"]: r["total"] for r in found} == {0: sum(numbers[:6]), 1: sum(numbers[6:12])}
+    assert windows.count_windows(df.limit(5), [], ["seq"], "value", 6, seq_bucket("seq", 4)).count() == 0
+
+
+@pytest.mark.parametrize(("size", "slide"), [(5, None), (6, 2), (10, 5)])
+def test_time_windows_hold_their_events(frame, log, size, slide):
+    found = windows.time_windows(frame, ["key"], "ts", f"{size} seconds", slide and f"{slide} seconds", "value").collect()
+    expected = plain_totals(log, 1000 * size, 1000 * (slide or size))
+    assert {(r["key"], int(r["window_start"].timestamp() * 1000)): r["total"] for r in found} == expected
+    assert {r["window_end"] - r["window_start"] for r in found} == {timedelta(seconds=size)}
+    together = windows.time_windows(frame, [], "ts", f"{size} seconds", slide and f"{slide} seconds", "value").collect()
+    sums = Counter()
+    for (_, start), total in expected.items():
+        sums[start] += total
+    assert {int(r["window_start"].timestamp() * 1000): r["total"] for r in together} == dict(sums)
+
+
+@pytest.mark.parametrize("delay", [0, 3_500])
+def test_windows_close_when_the_watermark_reaches_their_end(frame, log, delay):
+    found = lateness.mark_closed(frame, ["key"], 5000, delay).collect()
+    watermark = max(e.ts_ms for e in log) - delay
+    expected = {(k, s): (total, s + 4999 <= watermark) for (k, s), total in plain_totals(log, 5000, 5000).items()}
+    assert {(r["key"], int(r["window_start"].timestamp() * 1000)): (r["total"], r["closed"]) for r in found} == expected
+    assert {r["closed"] for r in found} == {True, False}
+
+
+@pytest.mark.parametrize("delay", [0, 3_500])
+def test_events_are_late_once_their_window_has_closed(frame, log, delay):
+    late, seen = set(), None
+    for e in log:
+        if seen is not None and e.ts_ms - e.ts_ms % 5000 + 4999 <= seen - delay:
+            late.add(e.offset)
+        seen = e.ts_ms if seen is None else max(seen, e.ts_ms)
+    flagged = lateness.flag_late(frame, ("arrival_ts", "partition", "offset"), 5000, delay, bucket_us=13_000_000)
+    assert {r["offset"] for r in flagged.where("late").collect()} == late
+    assert 0 < len(late) < len(log)
+
+
+def test_windows_are_complete_when_every_partition_has_passed_them(frame, log):
+    progress = {p: max(e.ts_ms for e in log if e.partition == p) for p in (0, 4, 9)}
+    slowest = min(progress, key=lambda p: (progress[p], p))
+    found = lateness.window_completeness(frame, ["key"], 5000, "partition").collect()
+    expected = {(k, s): (t, s + 4999 <= progress[slowest], slowest) for (k, s), t in plain_totals(log, 5000, 5000).items()}
+    figures = {(r["key"], int(r["window_start"].timestamp() * 1000)): (r["total"], r["complete"], r["lagging_partition"]) for r in found}
+    assert figures == expected
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    # Made-up visits of one user: exactly three seconds apart, then one microsecond more.
+    at = [0, 3_000_000, 6_000_000, 9_000_001, 12_000_001]
+    df = spark.createDataFrame([("u", t, 10**i) for i, t in enumerate(at)], "key string, us bigint, value int")
+    found = windows.sessions(df.selectExpr("key", "timestamp_micros(us) ts", "value"), ["key"], "ts", 3_000_000, bucket_us=2_000_000)
+    assert sorted(r["total"] for r in found.collect()) == [111, 11_000]
