@@ -82,15 +82,12 @@ def mark_closed(
     return _with_window_bounds(totals, keys, size_ms, [closed.alias("closed")])
 
 
-def _seen_before(
-    records: DataFrame, arrival_order: Sequence[str], size_ms: int, ts_ms: str, bucket_us: int
-) -> DataFrame:
-    """Add ``_seen``, the greatest ``ts_ms`` of earlier arrivals, and ``_ws``, the record's window start in ms."""
+def seen_before(records: DataFrame, arrival_order: Sequence[str], ts_ms: str, bucket_us: int) -> DataFrame:
+    """Add ``_seen``, the greatest ``ts_ms`` of earlier arrivals (NULL for the first)."""
     order = list(arrival_order)
-    marked = running(
+    return running(
         records, [], order, time_bucket(order[0], bucket_us), {"_seen": ("max", ts_ms)}, inclusive=False
     )
-    return marked.withColumn("_ws", window_start_ms(ts_ms, size_ms))
 
 
 def late_by_delay(
@@ -108,7 +105,7 @@ def late_by_delay(
     One pass serves every delay. Late records are first counted per key and window, combined map-side.
     """
     delays = sorted(set(delays_s))
-    marked = _seen_before(records, arrival_order, size_ms, ts_ms, bucket_us)
+    marked = seen_before(records, arrival_order, ts_ms, bucket_us).withColumn("_ws", window_start_ms(ts_ms, size_ms))
     late = [F.col("_ws") + (size_ms - 1) <= F.col("_seen") - F.lit(1000 * d) for d in delays]
     n, total = F.count(F.lit(1)).alias("_n"), F.col(value).cast("bigint")
     windows = marked.groupBy(*keys, "_ws").agg(
@@ -148,7 +145,7 @@ def flag_late(
     ``seed_ms`` is the greatest event time seen before these records (for a
     stream, before this micro-batch).
     """
-    marked = _seen_before(records, arrival_order, size_ms, ts_ms, bucket_us)
+    marked = seen_before(records, arrival_order, ts_ms, bucket_us).withColumn("_ws", window_start_ms(ts_ms, size_ms))
     seen = F.col("_seen") if seed_ms is None else F.greatest(F.col("_seen"), F.lit(seed_ms))
     late = F.coalesce(F.col("_ws") + (size_ms - 1) <= seen - F.lit(delay_ms), F.lit(False))
     return marked.withColumn("late", late).drop("_seen")

@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.render import tuple_line
 from eventide.functions.text import split_tokens
 from eventide.operators import enrich
-from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_key_values, parse_timed_values
+from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_key_values, parse_numbers, parse_timed_values
 from eventide.sinks.tables import LoggedTable
 from eventide.sources.files import stream_lines
 from eventide.streaming import stateful
-from eventide.streaming.batches import COARSE_KEY, LateDropWindows, LiveTotals, live_activity_counts
+from eventide.streaming.batches import COARSE_KEY, FeedCountWindows, LateDropWindows, LiveTotals, live_activity_counts
 from eventide.streaming.offsets import each_record_once
+from eventide.streaming.sessions import EventSessions
 
 TOPIC_SCHEMA = "offset bigint, partition int, kafka_ts timestamp, value string"
 TIMED_SCHEMA = "offset bigint, partition int, arrival_ts timestamp, line string"
@@ -186,6 +187,29 @@ def event_windows_dropping_late(
     return fn
 
 
+def event_sessions(
+    spark: SparkSession, src: str, out: str, state: str, checkpoint: str, delay_ms: int = 0, max_files: int | None = 1
+) -> EventSessions:
+    """Event-time sessions (gap of 5 seconds) over landed timed files; late records join sessions that are still open.
+
+    Returns the batch function, whose ``flush()`` writes the sessions left open when the input has ended.
+    """
+    fn = EventSessions(spark, state, out, 5000, delay_ms)
+    records = landed_topic_stream(spark, src, max_files, TIMED_SCHEMA)
+    consume_topic(spark, records, lambda batch, i: fn(parse_timed_values(batch).valid, i), state, checkpoint)
+    return fn
+
+
+def feed_count_windows(
+    spark: SparkSession, src: str, out: str, state: str, checkpoint: str, size: int = 5, max_files: int | None = 1
+) -> None:
+    """Count windows over all numbers of a feed, whose files land in order of ``seq``."""
+    fn = FeedCountWindows(spark, state, out, size)
+    numbers = parse_numbers(_landed(spark, src, FEED_SCHEMA, max_files)).valid
+    q = numbers.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _finish(q)
+
+
 def live_counts_two_stores(
     spark: SparkSession,
     src: str,

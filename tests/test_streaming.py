@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness, windows
@@ -15,8 +16,9 @@ from eventide.operators.ingest import parse_key_values
 from eventide.plans import activity, streams
 from eventide.session import read_table, scratch_path
 from eventide.sinks.tables import LoggedTable
-from eventide.streaming.batches import LateDropWindows
+from eventide.streaming.batches import FeedCountWindows, LateDropWindows
 from eventide.streaming.offsets import ConsumedOffsets
+from eventide.streaming.sessions import EventSessions
 from tests.support import collect_set
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -204,3 +206,52 @@ def test_topic_table_resumes_and_balances(spark, sf001):
         streams.topic_table(spark, records, f"{base}/out", f"{base}/state", f"{base}/ck")
     got = spark.read.parquet(f"{base}/out").drop("batch")
     assert collect_set(got) == collect_set(landed.where("value IS NOT NULL").distinct().select(*got.columns))
+
+
+def plain_sessions(log, gap, delay):
+    """Sessions of records ``(ts_ms, key, value)``, one record after another."""
+    still_open, closed, seen = [], [], None
+    for ms, key, value in log:
+        mark = None if seen is None else seen - delay
+        if mark is not None:
+            closed += [s for s in still_open if s[2] + gap - 1 <= mark]
+            still_open = [s for s in still_open if s[2] + gap - 1 > mark]
+        near = [s for s in still_open if s[0] == key and s[1] - gap <= ms <= s[2] + gap]
+        if near or mark is None or ms + gap - 1 > mark:
+            parts = [*near, (key, ms, ms, value)]
+            still_open = [s for s in still_open if s not in near]
+            still_open.append((key, min(s[1] for s in parts), max(s[2] for s in parts), sum(s[3] for s in parts)))
+        seen = ms if seen is None else max(seen, ms)
+    return Counter((key, first, last + gap, total) for key, first, last, total in closed + still_open)
+
+
+@pytest.mark.parametrize("delay", [0, 4_000, 10**9])
+def test_event_sessions_are_joined_by_late_records_in_any_batches(spark, delay):
+    rng = random.Random(delay)
+    # Made-up records: mostly rising times with pauses, some late by seconds or minutes.
+    log = [(1_000_000 + 900 * i + 9_000 * (i // 25) - rng.choice([0, 0, 1_500, 6_000, 90_000]), rng.choice("aab"), i) for i in range(200)]
+    rows = [(i, 0, T0 + timedelta(seconds=i // 3), *record) for i, record in enumerate(log)]
+    df = spark.createDataFrame(rows, "offset bigint, partition int, arrival_ts timestamp, ts_ms bigint, key string, value int")
+    base = scratch_path(spark, "sessions-test")
+    for i, (start, stop) in enumerate([(0, 71), (71, 71), (71, 74), (74, 200)]):
+        fn = EventSessions(spark, f"{base}/state", f"{base}/out", 5_000, delay, bucket_us=7_000_000)
+        for _ in range(1 + i % 2):
+            fn(df.where(F.col("offset").between(start, stop - 1)), i)
+    fn.flush()
+    found = spark.read.parquet(f"{base}/out").select("key", F.unix_millis("session_start"), F.unix_millis("session_end"), "total")
+    assert collect_set(found) == plain_sessions(log, 5_000, delay)
+    if delay > 10**8:
+        whole = windows.sessions(df.withColumn("ts", F.timestamp_millis("ts_ms")), ["key"], "ts", 5_000_000)
+        assert collect_set(found) == collect_set(whole.select("key", F.unix_millis("session_start"), F.unix_millis("session_end"), "total"))
+
+
+def test_feed_count_windows_in_any_batches(spark):
+    values = [n * 7 % 23 - 5 for n in range(64)]
+    df = spark.createDataFrame(list(enumerate(values)), "seq bigint, value int")
+    base = scratch_path(spark, "feed-windows-test")
+    for i, (start, stop) in enumerate([(0, 3), (3, 4), (4, 5), (5, 5), (5, 30), (30, 64)]):
+        fn = FeedCountWindows(spark, f"{base}/state", f"{base}/out", 5)
+        for _ in range(2):
+            fn(df.where(F.col("seq").between(start, stop - 1)), i)
+    expected = Counter((i, sum(values[5 * i : 5 * i + 5])) for i in range(12))
+    assert collect_set(spark.read.parquet(f"{base}/out").select("window_index", "total")) == expected
