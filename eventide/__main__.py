@@ -62,22 +62,23 @@ JOBS = {
     "complete_windows": windows.complete_windows,
     "counts_by_name": reports.counts_by_name,
     "daily_activity": reports.daily_activity,
+    "user_summaries": reports.user_summaries,
+    "hourly_load": reports.hourly_load,
+    "hour_profile": reports.hour_profile,
     "hourly_leaders": reports.hourly_leaders,
     "unanswered_points": reports.unanswered_points,
     "topic_balance": reports.topic_balance,
     "rejected_activity_lines": ingest.rejected_activity_lines,
     "rejected_value_lines": ingest.rejected_value_lines,
+    "audited_records": delivery.audited_records,
     "late_records_written": delivery.late_records_written,
     "late_by_delay": windows.late_by_delay,
     "complete_sliding_windows": windows.complete_sliding_windows,
 }
 
-# Jobs with a second output: rejected input lines, or the late records of the
-# lateness audit, written with --quarantine.
+# Jobs with a second output, whose folder --quarantine names: rejected input lines, or late records.
 QUARANTINE = {
-    "geo_activity_records": ingest.rejected_geo_lines,
-    "activity_records": ingest.rejected_activity_lines,
-    "late_records": windows.late_side_output,
+    "activity_records", "geo_activity_records", "timed_records", "key_value_records", "number_records", "audited_records",
 }
 
 
@@ -105,13 +106,14 @@ def main(argv: list[str] | None = None) -> int:
 
     builder = apply_recommended(SparkSession.builder.appName(f"eventide-{args.job}"), args.shuffle_partitions)
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    if args.quarantine and args.job not in QUARANTINE:
+        parser.error(f"{args.job} has no side output")
+    side = {"rejected": args.quarantine} if args.quarantine else {}
+    result = JOBS[args.job](spark, args.tables, **side)
     if args.format == "noop":
         result.write.mode("overwrite").format("noop").save()
     else:
         result.write.mode(args.mode).format(args.format).save(args.out)
-    if args.quarantine and args.job in QUARANTINE:
-        QUARANTINE[args.job](spark, args.tables).write.mode(args.mode).parquet(args.quarantine)
     return 0
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json import province_from_response
-from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_timed_values
+from eventide.operators.ingest import ACTIVITY_COLUMNS, Parsed, parse_activity, parse_timed_values, quarantine
 from eventide.plans import inputs
+from eventide.session import scratch_path
 from eventide.sources.topic import distinct_records, topic_records
 
 
@@ -17,14 +18,27 @@ def landed_topic(spark: SparkSession, tables: str) -> DataFrame:
     return topic_records(raw).select("partition", "offset", "kafka_ts", "value")
 
 
-def activity_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Activity lines as typed activity records (province text, no coordinates)."""
-    return inputs.activity(spark, tables, *ACTIVITY_COLUMNS).select(*ACTIVITY_COLUMNS)
+def _set_aside(spark: SparkSession, parsed: Parsed, path: str | None) -> DataFrame:
+    """Write rejected lines to `path` (by default a new folder in the shared one), each topic record once.
 
+    Returns the valid records. Together they are all lines that are not NULL.
+    """
+    topic = "partition" in parsed.valid.columns
+    valid, rejected = (distinct_records(t) if topic else t for t in (parsed.valid, parsed.rejected))
+    quarantine(rejected, path or scratch_path(spark, "rejected"))
+    return valid
 
-def geo_activity_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Geo activity lines as typed activity records with coordinates."""
-    return inputs.geo_activity(spark, tables, *ACTIVITY_COLUMNS).select(*ACTIVITY_COLUMNS)
+
+def activity_records(spark: SparkSession, tables: str, rejected: str | None = None) -> DataFrame:
+    """Activity lines as typed activity records (province text, no coordinates); malformed ones go to quarantine."""
+    parsed = parse_activity(inputs.table(spark, tables, "activity_lines"))
+    return _set_aside(spark, parsed._replace(valid=parsed.valid.select(*ACTIVITY_COLUMNS)), rejected)
+
+
+def geo_activity_records(spark: SparkSession, tables: str, rejected: str | None = None) -> DataFrame:
+    """Geo activity lines as typed activity records with coordinates; malformed ones go to quarantine."""
+    parsed = inputs.geo_activity_parsed(spark, tables)
+    return _set_aside(spark, parsed._replace(valid=parsed.valid.select(*ACTIVITY_COLUMNS)), rejected)
 
 
 def rejected_geo_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,21 +68,19 @@ def rejected_value_lines(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-def timed_records(spark: SparkSession, tables: str) -> DataFrame:
-    """``epoch_ms,key,value`` lines as event-time records."""
-    return inputs.timed_values(spark, tables).select(
-        "partition", "offset", "arrival_ts", "ts_ms", "ts", "key", "value"
-    )
+def timed_records(spark: SparkSession, tables: str, rejected: str | None = None) -> DataFrame:
+    """``epoch_ms,key,value`` lines as event-time records; malformed ones go to quarantine."""
+    return _set_aside(spark, parse_timed_values(inputs.table(spark, tables, "timed_lines")), rejected)
 
 
-def key_value_records(spark: SparkSession, tables: str) -> DataFrame:
-    """``key,value`` lines as keyed integers."""
-    return inputs.key_values(spark, tables).valid
+def key_value_records(spark: SparkSession, tables: str, rejected: str | None = None) -> DataFrame:
+    """``key,value`` lines as keyed integers; malformed ones go to quarantine."""
+    return _set_aside(spark, inputs.key_values(spark, tables), rejected)
 
 
-def number_records(spark: SparkSession, tables: str) -> DataFrame:
-    """One-integer lines as integers."""
-    return inputs.numbers(spark, tables).valid
+def number_records(spark: SparkSession, tables: str, rejected: str | None = None) -> DataFrame:
+    """One-integer lines as integers; malformed ones go to quarantine."""
+    return _set_aside(spark, inputs.numbers(spark, tables), rejected)
 
 
 def response_provinces(spark: SparkSession, tables: str) -> DataFrame:

@@ -85,20 +85,18 @@ def scaled_even_values(spark: SparkSession, tables: str, factor: int = 10) -> Da
     return kv.where(is_even("value")).select("seq", "key", "value", scale("value").alias("scaled"))
 
 
-def line_characters(spark: SparkSession, tables: str) -> DataFrame:
-    """A user one-to-many function over Arrow batches: each line's distinct
-    non-space characters with their first position."""
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for line_id, line in zip(b["line_id"], b["line"]):
-                seen: set[str] = set()
-                for pos, ch in enumerate(line or "", start=1):
-                    if not ch.isspace() and ch not in seen:
-                        seen.add(ch)
-                        rows.append((line_id, pos, ch))
-            yield pd.DataFrame(rows, columns=["line_id", "pos", "ch"])
+@F.udtf(returnType="pos int, ch string", useArrow=True)
+class DistinctCharacters:
+    """Each character of a line that is no white space, once, with its first position."""
+
+    def eval(self, line: str) -> Iterator[tuple[int, str]]:
+        first: dict[str, int] = {}
+        for pos, ch in enumerate(line or "", start=1):
+            first.setdefault(ch, pos)
+        yield from ((pos, ch) for ch, pos in first.items() if not ch.isspace())
 
+
+def line_characters(spark: SparkSession, tables: str) -> DataFrame:
+    """A user one-to-many function as a table function, joined laterally: only the line goes through Python."""
     feed = inputs.table(spark, tables, "feed_lines").select("line_id", "line")
-    return feed.mapInPandas(expand, "line_id bigint, pos int, ch string")
+    return feed.lateralJoin(DistinctCharacters(F.col("line").outer())).select("line_id", "pos", "ch")

@@ -515,6 +515,29 @@ SELECT f.day, f.aid, f.event_type, CASE WHEN n.aid IS NULL THEN '' ELSE n.name E
 FROM f LEFT JOIN names n ON f.aid = n.aid GROUP BY 1, 2, 3, 4
 """
 
+USER_SUMMARIES_SQL = f"""
+WITH {GEO_RECORDS}, {ACTIVITY_RECORDS},
+r AS (SELECT uid, aid, {_MOMENT} AS t FROM geo UNION ALL SELECT uid, aid, {_MOMENT} FROM act)
+SELECT uid, count(*) AS events, min(t) AS first_time, min(struct_pack(t := t, a := aid)) FILTER (t IS NOT NULL).a AS first_aid,
+       max(t) AS last_time, max(struct_pack(t := t, a := aid)) FILTER (t IS NOT NULL).a AS last_aid
+FROM r GROUP BY uid
+"""
+
+HOURLY_LOAD_SQL = f"""
+WITH {GEO_RECORDS},
+c AS (SELECT date_trunc('hour', {_MOMENT}) AS hour, count(*) AS events FROM geo WHERE {_MOMENT} IS NOT NULL GROUP BY 1),
+h AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM c)
+SELECT h.hour, coalesce(c.events, 0) AS events FROM h LEFT JOIN c USING (hour)
+"""
+
+HOUR_PROFILE_SQL = f"""
+WITH {GEO_RECORDS}, {ACTIVITY_RECORDS},
+r AS (SELECT uid, aid, {_MOMENT} AS t FROM geo UNION ALL SELECT uid, aid, {_MOMENT} FROM act),
+a AS (SELECT DISTINCT aid, CAST(h AS INTEGER) AS hour FROM r, range(24) x(h) WHERE t IS NOT NULL)
+SELECT a.aid, a.hour, count(r.t) AS events, count(DISTINCT r.uid) AS users
+FROM a LEFT JOIN r ON r.aid = a.aid AND hour(r.t) = a.hour GROUP BY 1, 2
+"""
+
 HOURLY_LEADERS_SQL = f"""
 WITH {GEO_RECORDS},
 c AS (SELECT date_trunc('hour', {_MOMENT}) AS hour, event_type, aid, count(*) AS events FROM geo GROUP BY 1, 2, 3)

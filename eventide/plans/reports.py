@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import has_answer
-from eventide.functions.text import day_field, moment_field
+from eventide.functions.text import day_field, moment_field, trim_control
 from eventide.operators import enrich
 from eventide.operators.activity import activity_counts
 from eventide.operators.ingest import parse_activity, parse_timed_values
+from eventide.operators.summaries import Summary, summarize
 from eventide.plans import inputs
+from eventide.sources.collection import number_range
 
 
 def _named(spark: SparkSession, tables: str, df: DataFrame) -> DataFrame:
@@ -48,6 +50,65 @@ def daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _seen_activity(record: tuple) -> tuple:
+    """Number of events, and the first and the latest one with a time."""
+    timed = (record.time, record.aid) if record.time else None
+    return 1, timed, timed
+
+
+def _both(a: tuple, b: tuple) -> tuple:
+    firsts, lasts = ([s[i] for s in (a, b) if s[i]] for i in (1, 2))
+    return a[0] + b[0], min(firsts, default=None), max(lasts, default=None)
+
+
+#: Number of events, first and latest activity of a user.
+ACTIVITY_SUMMARY = Summary(
+    "events bigint, first_time string, first_aid string, last_time string, last_aid string",
+    _seen_activity,
+    _both,
+    lambda s: (s[0], *(s[1] or (None, None)), *(s[2] or (None, None))),
+)
+
+
+def user_summaries(spark: SparkSession, tables: str, summary: Summary = ACTIVITY_SUMMARY) -> DataFrame:
+    """One summary per user over both activity topics, by default of their events, first and latest activity.
+
+    Another ``summary`` gets records with ``uid``, ``aid`` and ``time`` (text as in ISO 8601, NULL if it is no moment).
+    """
+    topics = [read(spark, tables, "uid", "aid", "time") for read in (inputs.activity, inputs.geo_activity)]
+    time = F.when(moment_field("time").isNotNull(), trim_control("time")).alias("time")
+    records = [t.select("uid", "aid", time) for t in topics]
+    found = summarize(records[0].unionByName(records[1]), ["uid"], summary)
+    times = [c for c in ("first_time", "last_time") if c in found.columns]
+    return found.withColumns({c: moment_field(c) for c in times})
+
+
+def hourly_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Events of the geo activity topic in every hour from its first to its last one, hours without any included."""
+    hour = F.floor(F.unix_seconds(moment_field("time")) / 3600).alias("id")
+    counted = inputs.geo_activity(spark, tables, "time").groupBy(hour).agg(F.count(F.lit(1)).alias("events")).where("id IS NOT NULL")
+    counted = counted.persist()
+    first, last = counted.agg(F.min("id"), F.max("id")).first()
+    hours = number_range(spark, first, last) if first is not None else spark.range(0)
+    return hours.join(counted, "id", "left").select(
+        F.timestamp_seconds(F.col("id") * 3600).alias("hour"), F.coalesce("events", F.lit(0)).alias("events")
+    )
+
+
+def hour_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Events and users of each activity in each hour of the day, over both activity topics; quiet hours have 0."""
+    hour = F.substring(trim_control("time"), 12, 2).cast("int")
+    topics = [read(spark, tables, "uid", "aid", "time").select("uid", "aid", "time") for read in (inputs.activity, inputs.geo_activity)]
+    timed = topics[0].unionByName(topics[1]).where(moment_field("time").isNotNull())
+    # Counted per user first, so a busy activity is spread over its users.
+    users = timed.groupBy("aid", hour.alias("hour"), "uid").agg(F.count(F.lit(1)).alias("n"))
+    busy = users.groupBy("aid", "hour").agg(F.struct(F.sum("n").alias("events"), F.count(F.lit(1)).alias("users")).alias("f"))
+    hours = busy.groupBy("aid").agg(F.map_from_entries(F.collect_list(F.struct("hour", "f"))).alias("busy"))
+    every = hours.select("aid", "busy", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    figures = [F.coalesce(F.col("busy")[F.col("hour")][c], F.lit(0)).alias(c) for c in ("events", "users")]
+    return every.select("aid", "hour", *figures)
+
+
 def hourly_leaders(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` activities with the most events of each type in each hour of event time; ties at the last rank stay."""
     seconds = F.unix_seconds(moment_field("time"))

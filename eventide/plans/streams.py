@@ -22,7 +22,7 @@ from eventide.operators.ingest import ACTIVITY_COLUMNS, parse_activity, parse_ke
 from eventide.sinks.tables import LoggedTable
 from eventide.sources.files import stream_lines
 from eventide.streaming import stateful
-from eventide.streaming.batches import COARSE_KEY, FeedCountWindows, LateDropWindows, LiveTotals, live_activity_counts
+from eventide.streaming.batches import COARSE_KEY, FeedCountWindows, LateDropWindows, LiveTotals, each_count, live_activity_counts
 from eventide.streaming.offsets import each_record_once
 from eventide.streaming.sessions import EventSessions
 
@@ -75,26 +75,33 @@ def follow_lines(spark: SparkSession, src: str, out: str, checkpoint: str, max_f
 
 
 def rolling_word_counts(
-    spark: SparkSession, src: str, out: str, checkpoint: str, prefix: str | None = None, max_files: int | None = 1
+    spark: SparkSession,
+    src: str,
+    out: str,
+    state: str,
+    checkpoint: str,
+    prefix: str | None = None,
+    max_files: int | None = 1,
 ) -> None:
     """Rolling counts of space-separated words from a folder of text files.
 
-    Each word occurrence emits ``(word, count so far)``; per-word totals live
-    in checkpointed state.  Each batch is written once as Parquet rows and as
-    ``(word,count)`` lines, in folders named after the batch id.
+    Each word occurrence emits ``(word, count so far)``.  Each batch is written
+    once as Parquet rows and as ``(word,count)`` lines, in folders named after
+    the batch id.
     """
     words = stream_lines(spark, src, None, max_files).select(F.explode(split_tokens("line", " ")).alias("word"))
     if prefix is not None:
         words = words.where(F.col("word").startswith(prefix))
-    counts = stateful.rolling_counts_stream(words)
+    totals = LiveTotals(spark, f"{state}/words", ["word"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        batch.select(tuple_line("word", "count").alias("line")).write.mode("overwrite").text(
+        counts = each_count(totals.add(batch, batch_id), ["word"])
+        counts.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        counts.select(tuple_line("word", "count").alias("line")).write.mode("overwrite").text(
             f"{out}/lines/batch={batch_id}"
         )
 
-    q = counts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = words.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _finish(q)
 
 

@@ -117,28 +117,6 @@ def count_windows_stream(
     )
 
 
-def rolling_counts_stream(words: DataFrame, word: str = "word") -> DataFrame:
-    """One row per word occurrence: ``word, count`` with the word's count so far.
-
-    Every increment is 1, so the rows do not depend on the order of
-    occurrences; chunks are counted as they stream by, without sorting.
-    """
-
-    def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n = state.get[0] if state.exists else 0
-        for c in chunks:
-            m = len(c)
-            if not m:
-                continue
-            yield pd.DataFrame({word: k[0], "count": np.arange(n + 1, n + m + 1, dtype="int64")})
-            n += m
-        state.update((int(n),))
-
-    return words.select(word).groupBy(word).applyInPandasWithState(
-        step, f"{word} string, count bigint", "n bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def processing_sessions_stream(
     df: DataFrame, gap_ms: int = 5000, key: str = "key", time: str = "arrival_ts", value: str = "value"
 ) -> DataFrame:

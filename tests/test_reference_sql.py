@@ -55,6 +55,9 @@ CASES = {
     "complete_windows": (windows.complete_windows, sql.COMPLETE_WINDOWS_SQL),
     "counts_by_name": (reports.counts_by_name, sql.COUNTS_BY_NAME_SQL),
     "daily_activity": (reports.daily_activity, sql.DAILY_ACTIVITY_SQL),
+    "user_summaries": (reports.user_summaries, sql.USER_SUMMARIES_SQL),
+    "hourly_load": (reports.hourly_load, sql.HOURLY_LOAD_SQL),
+    "hour_profile": (reports.hour_profile, sql.HOUR_PROFILE_SQL),
     "hourly_leaders": (reports.hourly_leaders, sql.HOURLY_LEADERS_SQL),
     "unanswered_points": (reports.unanswered_points, sql.UNANSWERED_POINTS_SQL),
     "topic_balance": (reports.topic_balance, sql.TOPIC_BALANCE_SQL),
@@ -82,6 +85,28 @@ def test_job_matches_reference_sql(spark, tables, name):
     assert got == expected, diff(got, expected)
 
 
+PARSED = {
+    "activity_lines": ingest.activity_records,
+    "geo_activity_lines": ingest.geo_activity_records,
+    "timed_lines": ingest.timed_records,
+    "pair_lines": ingest.key_value_records,
+    "number_lines": ingest.number_records,
+}
+
+
+@pytest.mark.parametrize("table", sorted(PARSED))
+def test_valid_and_rejected_lines_add_up(spark, tables, table, tmp_path):
+    path, con = tables
+    valid = PARSED[table](spark, path, f"{tmp_path}/rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    key = ["partition", "offset"] if "partition" in valid.columns else ["seq"]
+    assert valid.select(key).intersect(rejected.select(key)).count() == 0 < rejected.count()
+    text = "value" if "value" in rejected.columns and "line" not in rejected.columns else "line"
+    columns = ", ".join(f'"{c}"' for c in key)
+    lines = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {table} WHERE {text} IS NOT NULL)").fetchone()[0]
+    assert valid.count() + rejected.count() == lines
+
+
 def test_late_side_output_holds_exactly_the_late_records(spark, sf001):
     late = windows.late_side_output(spark, sf001)
     audit = windows.late_records(spark, sf001)

@@ -16,6 +16,7 @@ from eventide.operators.ingest import parse_key_values
 from eventide.plans import activity, streams
 from eventide.session import read_table, scratch_path
 from eventide.sinks.tables import LoggedTable
+from eventide.streaming import batches
 from eventide.streaming.batches import FeedCountWindows, LateDropWindows
 from eventide.streaming.offsets import ConsumedOffsets
 from eventide.streaming.sessions import EventSessions
@@ -59,7 +60,7 @@ def test_rolling_word_counts_survive_restarts(spark):
     texts = [["a b a", "", "hb ha"], ["a a  b", "h"], ["Hb hb,"]]
     for i, chunk in enumerate(texts):
         spark.createDataFrame([(t,) for t in chunk], "value string").coalesce(1).write.text(f"{base}/src/c{i:04d}")
-        streams.rolling_word_counts(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/ck", None, None)
+        streams.rolling_word_counts(spark, f"{base}/src/c*/part-*", f"{base}/out", f"{base}/state", f"{base}/ck", None, None)
     got = Counter(tuple(r) for r in spark.read.parquet(f"{base}/out/rows").select("word", "count").collect())
     words = [w for chunk in texts for t in chunk for w in (t.rstrip(" ").split(" ") if t.rstrip(" ") or t == "" else [])]
     expected = Counter()
@@ -70,6 +71,13 @@ def test_rolling_word_counts_survive_restarts(spark):
     assert got == expected
 
 
+def test_frequent_words_become_rows_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(batches, "COUNTED_ROWS", 7)
+    totals = spark.createDataFrame([("often", 50, 30), ("once", 4, 1)], "word string, count bigint, added bigint")
+    expected = Counter([("often", n) for n in range(21, 51)] + [("once", 4)])
+    assert collect_set(batches.each_count(totals, ["word"])) == expected
+
+
 def timed(spark, trace):
     rows = [(i, 0, T0 + timedelta(seconds=i), ms, f"k{ms % 2}", 1) for i, ms in enumerate(trace)]
     return spark.createDataFrame(rows, "offset bigint, partition int, arrival_ts timestamp, ts_ms bigint, key string, value int")
