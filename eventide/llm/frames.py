@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,28 @@ from eventide.session import scratch_path
 BATCH_CHARS = 250_000
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Arrow and the C library keep it otherwise, and Spark keeps Python workers for later tasks, so several idle ones
+    would fill an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:  # Only glibc has it.
+        trim(0)
+
+
 def text_batches(frames: Iterable[pd.DataFrame], chars: int = BATCH_CHARS) -> Iterator[pd.DataFrame]:
     """Cut frames into slices of about `chars` characters. NULL texts become empty ones."""
     for frame in frames:
-        frame = frame.reset_index(drop=True)
+        frame, rows = frame.reset_index(drop=True), None
         frame["text"] = frame["text"].fillna("")
         part = frame["text"].str.len().cumsum() // chars
         for _, rows in frame.groupby(part, sort=False):
             yield rows.reset_index(drop=True)
+        del frame, part, rows
+        give_back_memory()
 
 
 def from_texts(make: Callable[[], Callable[[list[str]], pd.DataFrame]], schema: str, chars: int = BATCH_CHARS) -> Column:

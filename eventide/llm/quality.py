@@ -43,10 +43,10 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
     Windows are compared by hashes first, then word by word.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - window)
 
     def hashed(hashes: Column) -> Column:
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(*[hashes[i + k] for k in range(window)]).alias("key"), i.alias("at")))
+        starts = F.sequence(F.lit(0), F.size(words) - window)
+        return F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(window)]))
 
     def spelled(entries: Column) -> Column:
         return F.transform(entries, lambda e: F.struct(F.slice(words, e["at"] + 1, F.lit(window)).alias("key"), e["at"].alias("at")))
@@ -55,10 +55,16 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         step = F.transform(starts, lambda at, i: F.least(F.coalesce(F.get(starts, i + 1) - at, F.lit(window)), F.lit(window)))
         return F.aggregate(step, F.lit(0), lambda total, n: total + n)
 
-    alike = _bound(F.transform(words, lambda w: F.xxhash64(w)), hashed)
-    for more in (lambda e: e, spelled):
-        alike = _bound(F.sort_array(more(alike)), lambda e: _neighbours_equal(e, "key"))
-    return F.when(F.size(words) > window, _bound(F.sort_array(F.transform(alike, lambda e: e["at"])), covered)).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        alike = F.transform(hashes, lambda h, i: F.struct(h.alias("key"), i.alias("at")))
+        for more in (lambda e: e, spelled):
+            alike = _bound(F.sort_array(more(alike)), lambda e: _neighbours_equal(e, "key"))
+        # Most texts repeat no window, which costs no sorting to find out.
+        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(repeats, _bound(F.sort_array(F.transform(alike, lambda e: e["at"])), covered)).otherwise(0)
+
+    hashes = _bound(F.transform(words, lambda w: F.xxhash64(w)), hashed)
+    return F.when(F.size(words) > window, _bound(hashes, counted)).otherwise(0)
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
