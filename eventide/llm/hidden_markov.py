@@ -7,7 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Steps of a sequence that are taken in one go. Segments of all sequences advance together.
-SEGMENT = 32
+SEGMENT = 64
+#: Steps after which a segment's products are scaled back to 1, long before they could vanish.
+RESCALED = 16
 
 
 @dataclass
@@ -38,47 +40,51 @@ class HiddenMarkov:
         return self.emits.mean(axis=0)
 
     def _segments(self, symbols: np.ndarray, lengths: np.ndarray):
-        """Segments in falling order of length: symbols, steps, owner, and position in the owner's sequence."""
+        """Segments, longest first: where their symbols stand, how many go on at each step, owner, and place in its sequence."""
         parts = -(-lengths // SEGMENT)
         owner = np.repeat(np.arange(len(lengths)), parts)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
         steps = np.minimum(lengths[owner] - place * SEGMENT, SEGMENT)
         order = np.argsort(-steps, kind="stable")
         first = (np.cumsum(lengths) - lengths)[owner] + place * SEGMENT
-        at = np.minimum(first[order, None] + np.arange(SEGMENT), len(symbols) - 1)
-        return symbols[at], steps[order], owner[order], place[order], at
-
-    def _chained(self, ratios: np.ndarray, seen: np.ndarray, steps: np.ndarray, owner: np.ndarray, place: np.ndarray, n: int):
-        """Scaled forward recursion over whole segments: log10 likelihood ratios, and each segment's state before and after."""
-        states = len(self.start)
-        through = np.broadcast_to(np.eye(states), (len(steps), states, states)).copy()
-        for t in range(SEGMENT):
-            a = int(np.searchsorted(-steps, -t, side="left"))
-            if a:
-                through[:a] = (through[:a].reshape(-1, states) @ self.moves).reshape(a, states, states) * ratios[seen[:a, t]][:, None]
-        scale = through.max(axis=(1, 2), keepdims=True)
-        through /= scale
+        where = np.minimum(first[order] + np.arange(SEGMENT)[:, None], len(symbols) - 1)
+        active = np.searchsorted(-steps[order], -np.arange(SEGMENT), side="left")
+        return where, active, owner[order], place[order]
+
+    def _chained(self, seen: np.ndarray, active: np.ndarray, owner: np.ndarray, place: np.ndarray, n: int):
+        """Scaled forward recursion over whole segments: log10 likelihood ratios, and each segment's state before and after.
+
+        Inside the steps, segments are the last dimension, so that numpy's inner loops run over them.
+        """
+        states, ratios = len(self.start), self.emits / self.typical
+        through, moves = np.tile(np.eye(states)[:, :, None], len(owner)), np.ascontiguousarray(self.moves.T)
         logs = np.zeros(n)
-        np.add.at(logs, owner, np.log10(scale[:, 0, 0]))
+        for t, a in enumerate(active):
+            np.multiply(moves @ through[:, :, :a], ratios.take(seen[t, :a], axis=1), out=through[:, :, :a])
+            if t % RESCALED == RESCALED - 1:
+                scale = through.max(axis=(0, 1))
+                through /= scale
+                logs += np.bincount(owner, np.log10(scale), n)
+        through = np.ascontiguousarray(through.transpose(2, 0, 1))
         rounds = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
-        now, before = np.tile(self.start, (n, 1)), np.empty((len(steps), states))
+        now, before = np.tile(self.start, (n, 1)), np.empty((len(owner), states))
         for at in rounds:
             before[at] = now[owner[at]]
             new = np.einsum("ns,nst->nt", before[at], through[at])
             total = new.sum(axis=1, keepdims=True)
             logs[owner[at]] += np.log10(total[:, 0])
             now[owner[at]] = new / total
-        ahead, after = np.ones((n, states)), np.empty((len(steps), states))
+        ahead, after = np.ones((n, states)), np.empty((len(owner), states))
         for at in rounds[::-1]:
             after[at] = ahead[owner[at]]
             new = np.einsum("nst,nt->ns", through[at], after[at])
             ahead[owner[at]] = new / new.sum(axis=1, keepdims=True)
-        return logs, before, after, ahead
+        return logs, before, after
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Exact log10 probability of each sequence, relative to independent symbols with the probabilities `typical`."""
-        seen, steps, owner, place, _ = self._segments(symbols, lengths)
-        return self._chained((self.emits / self.typical).T, seen, steps, owner, place, len(lengths))[0]
+        where, *segments = self._segments(symbols, lengths)
+        return self._chained(symbols[where], *segments, len(lengths))[0]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Baum-Welch counts of starts, moves and emissions, in one flat array that adds up over sequences."""
@@ -86,27 +92,30 @@ class HiddenMarkov:
 
     def expectation(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[float, np.ndarray]:
         """Log10 probability of all sequences together, and their expected counts."""
-        states, ratios = len(self.start), (self.emits / self.typical).T
-        seen, steps, owner, place, where = self._segments(symbols, lengths)
-        logs, before, after, ahead = self._chained(ratios, seen, steps, owner, place, len(lengths))
+        states, ratios = len(self.start), self.emits / self.typical
+        where, active, owner, place = self._segments(symbols, lengths)
+        seen = symbols[where]
+        logs, *ends = self._chained(seen, active, owner, place, len(lengths))
+        before, after = (np.ascontiguousarray(end.T) for end in ends)
         likelihood = float(logs.sum() + np.log10(self.typical)[symbols].sum())
-        starts = self.start * ahead
-        forward = np.empty((SEGMENT + 1, len(steps), states))
-        forward[0] = before
-        active = [int(np.searchsorted(-steps, -t, side="left")) for t in range(SEGMENT)]
+        forward = np.empty((SEGMENT + 1, *before.shape))
+        forward[0], back = before, np.ascontiguousarray(self.moves.T)
         for t, a in enumerate(active):
-            new = forward[t, :a] @ self.moves * ratios[seen[:a, t]]
-            forward[t + 1, :a] = new / new.sum(axis=1, keepdims=True)
-        moves, weights = np.zeros((states, states)), np.zeros((states, len(symbols)))
+            new = back @ forward[t, :, :a]
+            new *= ratios.take(seen[t, :a], axis=1)
+            np.divide(new, new.sum(axis=0), out=forward[t + 1, :, :a])
+        moves, weights = np.zeros((states, states)), np.empty((states, *seen.shape))
         for t in range(SEGMENT - 1, -1, -1):
             a = active[t]
-            if a:
-                later = after[:a] * ratios[seen[:a, t]]
-                both = forward[t, :a] @ self.moves * later
-                total = both.sum(axis=1, keepdims=True)
-                moves += (forward[t, :a] / total).T @ later
-                weights[:, where[:a, t]] = (both / total).T
-                new = later @ self.moves.T
-                after[:a] = new / new.sum(axis=1, keepdims=True)
-        emits = [np.bincount(symbols, w, self.emits.shape[1]) for w in weights]
-        return likelihood, np.concatenate([(starts / starts.sum(axis=1, keepdims=True)).sum(axis=0), (moves * self.moves).ravel(), *emits])
+            later = after[:, :a] * ratios.take(seen[t, :a], axis=1)
+            both = back @ forward[t, :, :a]
+            both *= later
+            total = both.sum(axis=0)
+            np.divide(both, total, out=weights[:, t, :a])
+            weights[:, t, a:] = 0
+            moves += (forward[t, :, :a] / total) @ later.T
+            new = self.moves @ later
+            np.divide(new, new.sum(axis=0), out=after[:, :a])
+        emits = [np.bincount(seen.ravel(), w.ravel(), self.emits.shape[1]) for w in weights]
+        starts = self.start[:, None] * after[:, place == 0]
+        return likelihood, np.concatenate([(starts / starts.sum(axis=0)).sum(axis=1), (moves * self.moves).ravel(), *emits])

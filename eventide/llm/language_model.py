@@ -48,7 +48,7 @@ def _encoded(texts: DataFrame) -> DataFrame:
     """The classes of the words of many texts in a row, and the texts' lengths, as bytes."""
 
     def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in text_batches(frames):
+        for rows in text_batches(frames, 16 * BATCH_CHARS):
             _, classes, lengths = _sequences(rows["text"].tolist())
             yield pd.DataFrame({"classes": [classes.astype(np.uint16).tobytes()], "lengths": [lengths.astype(np.int64).tobytes()]})
 
@@ -142,7 +142,7 @@ class TextModel:
             return pd.DataFrame({"n_tokens": lengths, "known": known, "sums": sums, "chain": chain, "rare": rare})
 
         schema = "n_tokens bigint, known bigint, sums double, chain double, rare array<bigint>"
-        found = docs.select(F.monotonically_increasing_id().alias("row"), *keep, from_texts(lambda: look_up, schema).alias("found"))
+        found = docs.select(F.monotonically_increasing_id().alias("row"), *keep, from_texts(lambda: look_up, schema, 4 * BATCH_CHARS).alias("found"))
         rows = stored(found.select("row", *keep, "found.*"), "scored-rows")
         rare = rows.select("row", F.explode("rare").alias("word")).join(self.words.select("word", "n"), "word")
         more = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5) - np.log10(0.5)).alias("gain"))
