@@ -39,17 +39,20 @@ def width_for(raw: DataFrame, order_value: Column, target_rows: int = TARGET_ROW
     """A bucket width for ``order_value`` (an integer) giving about
     ``target_rows`` rows per bucket across all keys.
 
-    One aggregate (min, max and count of a single column) over the raw table
-    measures the density; copies and invalid lines only make it slightly
-    pessimistic.  Small inputs get one bucket; at 10^12 rows the buckets stay
-    near a million rows.
+    One aggregate over a single column of the raw table measures the density
+    between the 1st and 99th percentile, so a few outliers don't stretch the
+    buckets; they get buckets of their own.  Copies and invalid lines only make
+    it slightly pessimistic.  Small inputs get one bucket or few; at 10^12 rows
+    the buckets stay near a million rows.
     """
-    row = raw.select(F.min(order_value), F.max(order_value), F.count(order_value)).first()
-    lo, hi, n = row[0], row[1], row[2]
-    if lo is None or not n:
+    middle = F.percentile_approx(order_value, [0.01, 0.99])
+    lo, hi, n, ends = raw.select(F.min(order_value), F.max(order_value), F.count(order_value), middle).first()
+    if not n:
         return minimum
-    span = int(hi) - int(lo) + 1
-    return max(minimum, -(-span * target_rows // n))
+    span = int(ends[1]) - int(ends[0])
+    if not span:  # Nearly all rows share one value, which no width divides.
+        return max(minimum, -(-(int(hi) - int(lo) + 1) * target_rows // n))
+    return max(minimum, -(-span * target_rows * 100 // (98 * n)))
 
 
 def seq_bucket(col: str, width: int) -> Column:

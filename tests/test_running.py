@@ -162,6 +162,16 @@ def test_width_for_aims_at_target_rows(spark):
     assert width_for(empty, F.col("seq")) == 1
 
 
+def test_width_for_is_not_stretched_by_outliers(spark):
+    from eventide.operators.prefix import width_for
+
+    rows = spark.range(0, 10_000).union(spark.range(10**12, 10**12 + 1)).withColumnRenamed("id", "seq")
+    width = width_for(rows, F.col("seq"), target_rows=100)
+    assert rows.groupBy(F.floor(F.col("seq") / width)).count().where("count > 110").count() == 0
+    same = spark.range(500).select(F.lit(7).alias("seq"))
+    assert width_for(same, F.col("seq"), target_rows=100) == 1
+
+
 def test_key_by_places_each_key_in_one_partition_and_keeps_the_rows(spark):
     df = spark.createDataFrame(make_rows(), "seq bigint, key string, value int").repartition(7)
     placed = keyed.key_by(df, ["key"], 5)
