@@ -29,15 +29,19 @@ def stream_lines(
     path: str,
     partition_columns: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A watched folder of text files as a stream of ``line`` rows.
 
     New files are picked up as they appear; the query's checkpoint records
     which files were consumed, so a restart neither repeats nor skips one.
     ``partition_columns`` (name -> SQL type) declares ``name=value`` folders.
+    A batch is limited by its number of files or by their size in bytes, not by both.
     """
     schema = "value string" + "".join(f", {n} {t}" for n, t in (partition_columns or {}).items())
     reader = spark.readStream.schema(schema).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.text(path).withColumnRenamed("value", "line")

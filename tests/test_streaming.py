@@ -263,3 +263,13 @@ def test_feed_count_windows_in_any_batches(spark):
             fn(df.where(F.col("seq").between(start, stop - 1)), i)
     expected = Counter((i, sum(values[5 * i : 5 * i + 5])) for i in range(12))
     assert collect_set(spark.read.parquet(f"{base}/out").select("window_index", "total")) == expected
+
+
+def test_small_text_files_are_copied_in_few_batches(spark):
+    base = scratch_path(spark, "text-copy")
+    lines = spark.range(60).select(F.format_string("feed/%d.txt", F.col("id") % 12).alias("source"), F.col("id").cast("string").alias("value"))
+    lines.repartition("source").write.partitionBy("source").text(f"{base}/src")
+    streams.copy_text_stream(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt")
+    copied = spark.read.parquet(f"{base}/out").select("source", "line")
+    assert Counter(map(tuple, copied.collect())) == Counter(map(tuple, lines.collect()))
+    assert spark.read.text(f"{base}/ckpt/commits").select(F.input_file_name()).distinct().count() == 1
