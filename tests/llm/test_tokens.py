@@ -3,9 +3,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from eventide.llm.frames import stored
 from eventide.llm.packing import pack_documents, pack_lengths
 from eventide.llm.token_counts import token_counts
 
@@ -60,3 +62,13 @@ def test_fillings_use_all_items_and_waste_little():
         if item:
             gaps.append((min(fits) if fits else 100) - item)
     assert sum(times for _, times in fillings) <= 1.02 * len(gaps)
+
+
+def test_stored_tables_are_made_from_small_frames(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    numbers = spark.range(0, 5000, numPartitions=1)
+    sizes = numbers.mapInPandas(lambda frames: (pd.DataFrame({"rows": [len(f)]}) for f in frames), "rows bigint")
+    got = [r["rows"] for r in stored(sizes, "frame-sizes").collect()]
+    assert sum(got) == 5000 and max(got) <= 1000
+    assert spark.conf.get(setting) == before
